@@ -31,6 +31,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "escape": '"',
+    # A lone NUL character marks NULL, so that empty text stays empty text.
+    "nullValue": "\u0000",
 }
 
 
