@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from inflow.schemas import ORDER_FIELDS
 
 
-def _quote(name: str) -> str:
+def quote_identifier(name: str) -> str:
+    """Double-quote an identifier, e.g. a table name that starts with a digit."""
     return '"' + name.replace('"', '""') + '"'
 
 
@@ -29,26 +30,28 @@ def jdbc_scan(
 ) -> DataFrame:
     """Read a table in ``partitions`` parallel key ranges, with its columns in the fixed order."""
     props = dict(properties or {})
-    quoted = ".".join(_quote(p) for p in table.split("."))
+    quoted = table  # pass a quoted name for identifiers that need it, e.g. '"2025_orders"'
     bounds = (
         spark.read.format("jdbc")
         .options(**props)
         .option("url", url)
-        .option("query", f"SELECT MIN({_quote(key)}) AS lo, MAX({_quote(key)}) AS hi FROM {quoted}")
+        .option("query", f"SELECT MIN({quote_identifier(key)}) AS lo, MAX({quote_identifier(key)}) AS hi FROM {quoted}")
         .load()
         .first()
     )
     reader = spark.read.format("jdbc").options(**props).option("url", url).option("dbtable", quoted)
     reader = reader.option("fetchsize", str(fetch_size))
-    if bounds is not None and bounds["lo"] is not None and partitions > 1:
+    lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
+    if lo is not None and partitions > 1:
         reader = (
-            reader.option("partitionColumn", key)
-            .option("lowerBound", str(bounds["lo"]))
-            .option("upperBound", str(int(bounds["hi"]) + 1))
+            reader.option("partitionColumn", quote_identifier(key))
+            .option("lowerBound", str(lo))
+            .option("upperBound", str(int(hi) + 1))
             .option("numPartitions", str(partitions))
         )
     df = reader.load()
-    return df.select(*[F.col(c.upper()).alias(c) if c not in df.columns and c.upper() in df.columns else F.col(c) for c in ORDER_FIELDS])
+    by_lower = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(by_lower[c]).alias(c) for c in ORDER_FIELDS])
 
 
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, column_types: str | None = None) -> None:
