@@ -158,3 +158,45 @@ def default_timestamp(rows: DataFrame, fallback: str, col: str = "created_at") -
     """Fill a missing insert time with the load's transaction time."""
     return rows.withColumn(col, F.coalesce(F.col(col), F.col(fallback)))
 
+
+
+# Runs that published what they read; a read_failed run published nothing.
+PUBLISHING_STATUSES = ("ok", "save_failed", "replay")
+
+_MINUTE_US = 60_000_000
+
+
+def replay_runs(ledger: DataFrame, source: DataFrame, published_keys: DataFrame) -> DataFrame:
+    """Replay each capture run against the source: the rows its range covers and whether each reached the topic.
+
+    A run read the rows with cursor_from < created_at <= its end: cursor_to,
+    or for a run that saved no cursor, the time it started (it cannot have
+    seen later rows). Runs that failed to read published nothing and are
+    left out. The range join is an equi-join on minute buckets: each run
+    expands into the minutes it spans (starting no earlier than the first
+    source time), each row falls into one minute, and the exact bounds are
+    checked after the join. The bucket count depends on the time span, not
+    on the number of rows.
+    """
+    first = source.where(F.col("created_at") > F.lit(EPOCH)).agg(F.min("created_at").alias("t")).first()["t"]
+    if first is None:
+        return source.limit(0).select(
+            F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("string").alias("status"),
+            "order_id", "created_at", F.lit(None).cast("boolean").alias("published"),
+        )
+    runs = ledger.where(F.col("status").isin(*PUBLISHING_STATUSES)).select(
+        "run_id", "status", "cursor_from", F.coalesce("cursor_to", "started_at").alias("range_end")
+    )
+    lo = F.greatest(F.unix_micros("cursor_from"), F.unix_micros(F.lit(first)) - 1)
+    buckets = F.sequence(F.floor(lo / F.lit(_MINUTE_US)), F.floor(F.unix_micros("range_end") / F.lit(_MINUTE_US)))
+    spans = runs.where(F.col("range_end") > F.col("cursor_from")).withColumn("_minute", F.explode(buckets))
+    rows = source.where(F.col("created_at").isNotNull()).select(
+        "order_id", "created_at", F.floor(F.unix_micros("created_at") / F.lit(_MINUTE_US)).alias("_minute")
+    )
+    covered = spans.join(rows, "_minute").where(
+        (F.col("created_at") > F.col("cursor_from")) & (F.col("created_at") <= F.col("range_end"))
+    )
+    keys = published_keys.select("order_id", F.lit(True).alias("_pub"))
+    return covered.join(keys, "order_id", "left").select(
+        "run_id", "status", "order_id", "created_at", F.coalesce("_pub", F.lit(False)).alias("published")
+    )

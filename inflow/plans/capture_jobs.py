@@ -120,6 +120,12 @@ WHERE cursor_from < prior_cursor OR (pos > 1 AND prev_to IS NULL AND prev_status
 """
 
 
+def ledger_replay_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture run, every source row its cursor range covers and whether that row reached the topic."""
+    ledger, source, envelope = load(spark, root, "capture_runs", "source_orders", "topic_messages")
+    return capture.replay_runs(ledger, source, _published_keys(envelope))
+
+
 def ledger_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs that re-read an already captured range."""
     (ledger,) = load(spark, root, "capture_runs")

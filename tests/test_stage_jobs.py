@@ -144,3 +144,18 @@ def test_approx_latency_percentiles_rank_error(spark, folder, tables):
         ranks = [i for i, x in enumerate(lat) if x == v]
         target = p * (n - 1)
         assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1
+
+
+def test_ledger_replay_audit(spark, folder, tables):
+    tkeys = brute.topic_keys(tables["topic_messages"])
+    want = set()
+    for run in tables["capture_runs"]:
+        if run["status"] not in ("ok", "save_failed", "replay"):
+            continue
+        end = run["cursor_to"] if run["cursor_to"] is not None else run["started_at"]
+        for r in tables["source_orders"]:
+            ts = r["created_at"]
+            if ts is not None and run["cursor_from"] < ts <= end:
+                want.add((run["run_id"], r["order_id"], r["order_id"] in tkeys))
+    got = {(r["run_id"], r["order_id"], r["published"]) for r in capture_jobs.ledger_replay_audit(spark, folder).collect()}
+    assert got == want
