@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -56,3 +56,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure reliable ``checkpoint()`` has a folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input over the cluster's cores when its scan has fewer splits than that.
+
+    Large inputs already arrive in many splits and are returned untouched,
+    so this adds a shuffle only for small inputs (one file, one row group)
+    whose single task would otherwise do all the per-row parsing.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
