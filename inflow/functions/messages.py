@@ -18,8 +18,11 @@ schema, never an inferred one. Its rules, which the whole library relies on:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inflow.schemas import MESSAGE_SCHEMA
 
@@ -49,9 +52,16 @@ def encode_json(*cols: str, micros: bool = True) -> Column:
     return F.to_json(fields, {"timestampFormat": pattern, "timeZone": "UTC"})
 
 
-def decode_json(text: Column) -> Column:
-    """Parse message text into the typed seven-field struct (see module rules)."""
-    return F.from_json(text, MESSAGE_SCHEMA, _DECODE_OPTIONS)
+def decode_json(text: Column, fields: Sequence[str] | None = None) -> Column:
+    """Parse message text into the typed struct (see module rules).
+
+    ``fields`` limits the struct to some members: the parser then skips the
+    others without converting them, with the same values for those kept.
+    """
+    schema = MESSAGE_SCHEMA
+    if fields is not None:
+        schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in fields])
+    return F.from_json(text, schema, _DECODE_OPTIONS)
 
 
 def message_keys(text: Column) -> Column:

@@ -166,7 +166,7 @@ def reconcile_stages(source: DataFrame, envelope: DataFrame, lake: DataFrame) ->
         F.col("created_at").isNotNull().cast("int").alias("s_ts"),
         (F.col("created_at").isNotNull() & (F.col("amount") > 0)).cast("int").alias("s_clean"),
     )
-    top = decode_messages(envelope, keep=()).select(_key(), F.lit(1).alias("t"))
+    top = decode_messages(envelope, keep=(), fields=("order_id",)).select(_key(), F.lit(1).alias("t"))
     lk = lake.select(_key(), F.lit(1).alias("l"))
     union = src.unionByName(top, allowMissingColumns=True).unionByName(lk, allowMissingColumns=True)
     per_key = union.groupBy("k").agg(
@@ -207,7 +207,7 @@ def missing_in_lake(source: DataFrame, envelope: DataFrame, offsets: DataFrame,
     cand = source.where((F.col("amount") > 0) & F.col("created_at").isNotNull()).select(
         _key(), F.col("created_at"), F.lit(1).alias("cand")
     )
-    msgs = with_consumed_flag(decode_messages(envelope, keep=("partition", "offset")), offsets)
+    msgs = with_consumed_flag(decode_messages(envelope, keep=("partition", "offset"), fields=("order_id",)), offsets)
     top = msgs.where(F.col("order_id").isNotNull()).select(
         _key(), F.lit(1).alias("pub"), F.col("consumed").cast("int").alias("consumed")
     )
@@ -339,7 +339,7 @@ def topic_offset_gaps(envelope: DataFrame) -> DataFrame:
 
 def topic_order_violations(envelope: DataFrame, chunk: int = 1_000_000) -> DataFrame:
     """Messages whose created_at is earlier than that of some earlier offset in the same partition."""
-    decoded = decode_messages(envelope, keep=("partition", "offset")).where(
+    decoded = decode_messages(envelope, keep=("partition", "offset"), fields=("order_id", "created_at")).where(
         F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
     )
     slim = decoded.select("partition", "offset", "order_id", "created_at")

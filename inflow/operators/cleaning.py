@@ -17,13 +17,15 @@ from inflow.functions.messages import decode_json, payload_text
 from inflow.schemas import LAKE_COLUMNS, ORDER_FIELDS
 
 
-def decode_messages(envelope: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Decode each message into the seven typed fields, one row per message.
+def decode_messages(
+    envelope: DataFrame, keep: Sequence[str] = ("partition", "offset"), fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Decode each message into the typed fields (all seven, or ``fields``), one row per message.
 
     The struct is expanded with ``inline`` so that filters placed later do
     not make the optimizer parse the JSON again for each filtered field.
     """
-    parsed = F.array(decode_json(payload_text("value")))
+    parsed = F.array(decode_json(payload_text("value"), fields))
     return envelope.select(*keep, F.inline(parsed))
 
 

@@ -86,7 +86,7 @@ def capture_catch_up(spark: SparkSession, root: str, start: dt.datetime = EPOCH,
 
 
 def _published_keys(envelope: DataFrame) -> DataFrame:
-    decoded = decode_messages(envelope, keep=()).where(F.col("order_id").isNotNull())
+    decoded = decode_messages(envelope, keep=(), fields=("order_id",)).where(F.col("order_id").isNotNull())
     return decoded.select(F.col("order_id").cast("long").alias("order_id")).distinct()
 
 
