@@ -23,13 +23,28 @@ from inflow.session import ensure_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+# Row count up to which one task numbers the rows (a window over a single partition).
+SMALL_ROWS = 1_000_000
+
+
+def with_position(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "position",
+    partitions: int | None = None,
+    known_rows: int | None = None,
+) -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key). The ranged
     and numbered rows are checkpointed to shared storage once, so positions
-    stay stable if a task is retried or an executor is lost.
+    stay stable if a task is retried or an executor is lost. When the caller
+    knows the input has at most ``SMALL_ROWS`` rows (``known_rows``), one
+    task numbers them with a window instead, which saves the sampling and
+    checkpoint jobs on small inputs such as a single capture poll.
     """
+    if known_rows is not None and known_rows <= SMALL_ROWS:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

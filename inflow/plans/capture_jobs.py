@@ -165,7 +165,7 @@ def publish_increment(
     """
     spark = source.sparkSession
     started = now or dt.datetime.now(dt.timezone.utc)
-    cursor = ledger.cursor()
+    cursor, run_id = ledger.state()
     increment = capture.after_cursor(capture.project_columns(source), cursor)
     increment.write.mode("overwrite").parquet(stage_path)
     staged = spark.read.schema(source.select(*ORDER_FIELDS).schema).parquet(stage_path)
@@ -173,8 +173,8 @@ def publish_increment(
     if top["n"] == 0:
         return staged
     messages = staged.select(encode_json(*ORDER_FIELDS).alias("value"), F.col("created_at").alias("seq"))
-    file_topic_publish(messages, topic_path, topic, partitions, started)
-    ledger.append(ledger.next_run_id(), started, cursor, top["hi"], "ok")
+    file_topic_publish(messages, topic_path, topic, partitions, started, known_rows=top["n"])
+    ledger.append(run_id, started, cursor, top["hi"], "ok")
     return staged
 
 

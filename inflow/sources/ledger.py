@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from inflow.functions.dates import EPOCH
 from inflow.schemas import LEDGER_SCHEMA
@@ -25,8 +26,7 @@ class CursorLedger:
         self.history = history
 
     def runs(self) -> DataFrame:
-        mine = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path) if self._exists() else None
-        parts = [p for p in (self.history, mine) if p is not None]
+        parts = [p for p in (self.history, self._mine()) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         out = parts[0]
@@ -34,22 +34,26 @@ class CursorLedger:
             out = out.unionByName(p)
         return out
 
+    def state(self) -> tuple[dt.datetime, int]:
+        """The current cursor (epoch before the first saved run) and the next run id, in one pass."""
+        row = self.runs().agg(F.max("cursor_to").alias("c"), F.max("run_id").alias("r")).first()
+        cursor = row["c"] if row is not None and row["c"] is not None else EPOCH
+        last = row["r"] if row is not None and row["r"] is not None else 0
+        return cursor, last + 1
+
     def cursor(self) -> dt.datetime:
         """The greatest saved cursor_to; the epoch before the first saved run."""
-        row = self.runs().agg(F.max("cursor_to").alias("c"), F.max("run_id").alias("r")).first()
-        return row["c"] if row and row["c"] is not None else EPOCH
+        return self.state()[0]
 
     def next_run_id(self) -> int:
-        row = self.runs().agg(F.max("run_id").alias("r")).first()
-        return (row["r"] or 0) + 1 if row else 1
+        return self.state()[1]
 
     def append(self, run_id: int, started_at: dt.datetime, cursor_from: dt.datetime, cursor_to: dt.datetime | None, status: str) -> None:
         row = [(run_id, started_at, cursor_from, cursor_to, status)]
         self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
-    def _exists(self) -> bool:
+    def _mine(self) -> DataFrame | None:
         try:
-            self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).limit(0).collect()
-            return True
-        except Exception:  # the folder does not exist before the first append
-            return False
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        except AnalysisException:  # the folder does not exist before the first append
+            return None

@@ -93,19 +93,31 @@ def keyed_messages(source: DataFrame, partitions: int = 8) -> DataFrame:
     )
 
 
+def _end_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Per partition, the next free offset of a file-backed topic, from its end-offset log."""
+    try:
+        log = spark.read.schema("partition int, end_offset long").parquet(f"{path}/_end_offsets")
+        return log.groupBy("partition").agg(F.max("end_offset").alias("_end"))
+    except Exception:  # a new topic has no log yet
+        return spark.createDataFrame([], "partition int, _end long")
+
+
 def file_topic_publish(
     messages: DataFrame,
     path: str,
     topic: str,
     partitions: int = 8,
     now: dt.datetime | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Append messages to a file-backed topic, assigning partitions and offsets.
 
     Unkeyed messages are spread over partitions by a hash of their value;
     keyed ones by their key. Offsets continue after each partition's end;
     order within a partition follows ``seq`` when given, else the value.
-    Returns the written envelope rows.
+    The next free offset of every partition is kept in a small log under
+    ``_end_offsets`` (ignored by readers of the topic), so a publish never
+    scans the topic's history. Returns the written envelope rows.
     """
     spark = messages.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc)
@@ -121,24 +133,25 @@ def file_topic_publish(
     staged = messages.select(
         key.alias("key"), F.col("value").cast("binary").alias("value"), part.cast("int").alias("partition"), seq.alias("_seq")
     )
-    ranked = with_position(staged, [F.col("partition").asc(), F.col("_seq").asc(), F.col("value").asc()], "_pos")
+    order = [F.col("partition").asc(), F.col("_seq").asc(), F.col("value").asc()]
+    ranked = with_position(staged, order, "_pos", known_rows=known_rows)
+    # One row per topic partition: the first position of the batch in it.
     firsts = ranked.groupBy("partition").agg(F.min("_pos").alias("_first"))
-    try:
-        ends = file_topic_read(spark, path).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-    except Exception:  # an empty or new topic folder has no files to read yet
-        ends = spark.createDataFrame([], "partition int, _end long")
-    envelope = (
-        ranked.join(F.broadcast(firsts), "partition")
-        .join(ends, "partition", "left")
-        .select(
-            "key",
-            "value",
-            F.lit(topic).alias("topic"),
-            "partition",
-            (F.coalesce(F.col("_end"), F.lit(0)) + F.col("_pos") - F.col("_first")).alias("offset"),
-            F.lit(now).alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
+    # The current ends (one value per partition) are fixed as literals, so the
+    # returned rows do not change when the end-offset log grows.
+    ends = {r["partition"]: r["_end"] for r in _end_offsets(spark, path).collect()}
+    pairs = [F.lit(x) for p, e in sorted(ends.items()) for x in (p, e)]
+    end = F.element_at(F.create_map(*pairs), F.col("partition")) if pairs else F.lit(None)
+    envelope = ranked.join(F.broadcast(firsts), "partition").select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.coalesce(end, F.lit(0)).cast("long") + F.col("_pos") - F.col("_first")).alias("offset"),
+        F.lit(now).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
     envelope.write.mode("append").parquet(path)
+    new_ends = envelope.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
+    new_ends.coalesce(1).write.mode("append").parquet(f"{path}/_end_offsets")
     return envelope
