@@ -446,6 +446,12 @@ def ingest_rate_hourly(source: DataFrame, envelope: DataFrame, lake: DataFrame)
     return hourly.where((F.col("inserted") + F.col("published") + F.col("stored") + F.col("rejected")) > 0)
 
 
+def ingest_rate(df: DataFrame, ts: str = "created_at", width: str = "1 hour") -> DataFrame:
+    """Rows per tumbling event-time window of ``width`` (NULL times left out); works on streams too."""
+    rows = df.where(F.col(ts).isNotNull()).groupBy(F.window(ts, width).alias("w")).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows")
+
+
 # ---------------------------------------------------------------- lake against source
 
 

@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from inflow.operators.cleaning import first_per_key, ingest_rows
+from inflow.operators.cleaning import clean_orders, decode_messages, first_per_key, ingest_rows
 from inflow.schemas import BATCHED_LAKE_SCHEMA, LAKE_COLUMNS, OFFSET_LOG_SCHEMA
 from inflow.sources.lake import format_options
 
 DEFAULT_TRIGGER = "5 seconds"
+# Name of the observed per-batch metrics of the ingest stream.
+METRICS = "ingest"
 
 
 def _trigger(writer, interval: str | None, available_now: bool):
@@ -76,7 +78,11 @@ def start_ingest(
     Restarting with the same checkpoint resumes after the last committed
     batch and redoes an uncommitted one.
     """
-    rows = ingest_rows(messages)
+    decoded = decode_messages(messages, keep=())
+    kept = F.col("order_id").isNotNull() & (F.col("amount") > 0)
+    # Per-batch counts reported in the query progress: messages read and kept.
+    decoded = decoded.observe(METRICS, F.count(F.lit(1)).alias("messages"), F.count_if(kept).alias("kept"))
+    rows = clean_orders(decoded).select(*LAKE_COLUMNS)
     if transform is not None:
         rows = rows.transform(transform)
     writer = (
@@ -268,3 +274,26 @@ def start_watermark_dedup(
         .partitionBy("date")
     )
     return _trigger(writer, interval, available_now).start()
+
+
+def batch_metrics(query: StreamingQuery) -> list[dict]:
+    """Messages read and kept per recent micro-batch, with its batch id and input rate."""
+    out = []
+    for p in query.recentProgress:
+        m = (p.get("observedMetrics") or {}).get(METRICS)
+        if m is not None:
+            out.append({"batch_id": p["batchId"], "messages": m["messages"], "kept": m["kept"], "rows_per_second": p.get("processedRowsPerSecond")})
+    return out
+
+
+def source_lag(query: StreamingQuery) -> dict[str, dict]:
+    """Per source and topic partition, the newest offset known against the last one processed.
+
+    For a broker source both come from the query's own progress; a file
+    source reports its file-log positions instead.
+    """
+    progress = query.lastProgress or {}
+    out = {}
+    for src in progress.get("sources", []):
+        out[src.get("description", "source")] = {"processed": src.get("endOffset"), "latest": src.get("latestOffset")}
+    return out

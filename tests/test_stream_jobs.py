@@ -1,5 +1,6 @@
 """Streaming jobs: results equal the plain-Python versions; restarts and redos add nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from inflow.operators.audits import ingest_rate
 from inflow.operators.cleaning import ingest_rows
 from inflow.plans import lake_jobs, stream_jobs
 from inflow.schemas import LAKE_COLUMNS
+from inflow.sources.tables import read_table
 from inflow.sources.topics import file_topic_stream
 from inflow.streaming import ingest
 from tests import brute
@@ -107,3 +110,22 @@ def test_dedup_within_watermark_keeps_each_key_once(spark, small):
     assert len(keys) == len(set(keys))
     clean = {tuple(r) for r in brute.as_lake(brute.kept_rows(brute.load(small, "topic_messages")))}
     assert {tuple(r[c] for c in LAKE_COLUMNS) for r in rows} <= clean
+
+
+def test_stream_reports_per_batch_counts(spark, small):
+    work = tempfile.mkdtemp(prefix="inflow-test-")
+    stream = file_topic_stream(spark, os.path.join(small, "topic_messages.parque[t]"))
+    q = ingest.start_ingest(stream, f"{work}/lake", f"{work}/cp", available_now=True)
+    q.awaitTermination()
+    metrics = ingest.batch_metrics(q)
+    msgs = brute.load(small, "topic_messages")
+    assert sum(m["messages"] for m in metrics) == len(msgs)
+    assert sum(m["kept"] for m in metrics) == len(brute.kept_rows(msgs))
+    assert ingest.source_lag(q)
+
+
+def test_ingest_rate_windows(spark, small):
+    src = brute.load(small, "source_orders")
+    got = {r["window_start"]: r["rows"] for r in ingest_rate(read_table(spark, small, "source_orders"), width="1 day").collect()}
+    want = brute.counter(dt.datetime.combine(r["created_at"].date(), dt.time()) for r in src if r["created_at"] is not None)
+    assert got == want
