@@ -154,9 +154,19 @@ def assign_serial_keys(rows: DataFrame, first_key: int, order: list[str]) -> Dat
     return ranked.withColumn("order_id", (F.col("_pos") - 1 + F.lit(first_key)).cast("long")).drop("_pos")
 
 
-def default_timestamp(rows: DataFrame, fallback: str, col: str = "created_at") -> DataFrame:
-    """Fill a missing insert time with the load's transaction time."""
-    return rows.withColumn(col, F.coalesce(F.col(col), F.col(fallback)))
+def default_timestamp(
+    rows: DataFrame, fallback: str | None = None, col: str = "created_at", now: dt.datetime | None = None
+) -> DataFrame:
+    """Stamp rows inserted without an insert time, as the table default does.
+
+    A NULL time takes the row's ``fallback`` column (the load's transaction
+    time) when given. Rows without the column at all get ``now``, or the
+    query's ``current_timestamp()``, which is one value for the whole insert.
+    """
+    stamp = F.lit(now) if now is not None else F.current_timestamp()
+    if col not in rows.columns:
+        return rows.withColumn(col, stamp)
+    return rows.withColumn(col, F.coalesce(F.col(col), F.col(fallback) if fallback else stamp))
 
 
 

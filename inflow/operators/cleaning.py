@@ -44,9 +44,12 @@ def add_partition_date(df: DataFrame, ts: str = "created_at", name: str = "date"
     return df.withColumn(name, utc_date(ts))
 
 
-def clean_orders(decoded: DataFrame) -> DataFrame:
-    """Apply the two cleaning rules and derive the partition date."""
-    return add_partition_date(keep_positive(drop_null_key(decoded)))
+def clean_orders(decoded: DataFrame, required: Sequence[str] = ("order_id",)) -> DataFrame:
+    """Drop rows missing a required column (the key by default), keep positive amounts, add the date."""
+    rows = decoded
+    for col in required:
+        rows = drop_null_key(rows, col)
+    return add_partition_date(keep_positive(rows))
 
 
 def ingest_rows(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

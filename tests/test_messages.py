@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from inflow.functions.messages import encode_json
-from inflow.operators.cleaning import decode_messages, ingest_rows
+from inflow.operators.capture import default_timestamp
+from inflow.operators.cleaning import clean_orders, decode_messages, ingest_rows
 from inflow.operators.validation import field_report, validate_messages
 from inflow.schemas import ENVELOPE_SCHEMA, ORDER_FIELDS, SOURCE_SCHEMA
 from tests import reference_decoder as R
@@ -90,3 +91,24 @@ def test_encode_round_trip_keeps_every_value(spark):
     for row in rows:
         got = back[row[0]]
         assert tuple(got[f] for f in ORDER_FIELDS) == row
+
+
+def test_millisecond_encoding_option(spark):
+    rows = [(1, "a", "b", "c", decimal.Decimal("1.00"), "PLACED", dt.datetime(2026, 3, 1, 4, 10, 10, 334512))]
+    src = spark.createDataFrame(rows, SOURCE_SCHEMA)
+    text = src.select(encode_json(*ORDER_FIELDS, micros=False).alias("v")).first()["v"]
+    assert '"created_at":"2026-03-01T04:10:10.334Z"' in text
+    assert '"amount":1.00' in text
+
+
+def test_required_columns_are_a_parameter(envelope):
+    rows = clean_orders(decode_messages(envelope), required=("order_id", "created_at")).collect()
+    assert rows and all(r["created_at"] is not None and r["order_id"] is not None for r in rows)
+
+
+def test_default_timestamp_stamps_missing_times(spark):
+    now = dt.datetime(2026, 3, 1, 12, 0)
+    rows = spark.createDataFrame([("a",), ("b",)], "customer_name string")
+    assert {r["created_at"] for r in default_timestamp(rows, now=now).collect()} == {now}
+    with_nulls = spark.createDataFrame([("a", None), ("b", dt.datetime(2026, 1, 1))], "customer_name string, created_at timestamp")
+    assert sorted(r["created_at"] for r in default_timestamp(with_nulls, now=now).collect()) == [dt.datetime(2026, 1, 1), now]
