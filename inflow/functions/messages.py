@@ -4,7 +4,8 @@ Decoding is Spark's permissive ``from_json`` against the declared message
 schema, never an inferred one. Its rules, which the whole library relies on:
 
 - NULL, empty or non-object payloads (plain text, truncated JSON, a
-  top-level array) give NULL for all fields.
+  top-level array, an object followed by stray text) give NULL for all
+  fields.
 - Each field reads the member of exactly its name (case-sensitive); an
   unreadable member nulls that field only and unknown members are ignored.
 - ``order_id`` must be an integer JSON number within 32-bit range; a quoted
@@ -52,6 +53,19 @@ def encode_json(*cols: str, micros: bool = True) -> Column:
     return F.to_json(fields, {"timestampFormat": pattern, "timeZone": "UTC"})
 
 
+# JSON's insignificant white space.
+_JSON_SPACE = " \t\r\n"
+
+
+def ends_as_object(text: Column) -> Column:
+    """The text ends with ``}`` after trailing white space: no stray text after the object.
+
+    Spark's parser stops at the end of the first value, so ``{...} extra``
+    would otherwise decode as the object.
+    """
+    return F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+
+
 def decode_json(text: Column, fields: Sequence[str] | None = None) -> Column:
     """Parse message text into the typed struct (see module rules).
 
@@ -61,12 +75,12 @@ def decode_json(text: Column, fields: Sequence[str] | None = None) -> Column:
     schema = MESSAGE_SCHEMA
     if fields is not None:
         schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in fields])
-    return F.from_json(text, schema, _DECODE_OPTIONS)
+    return F.when(ends_as_object(text), F.from_json(text, schema, _DECODE_OPTIONS))
 
 
 def message_keys(text: Column) -> Column:
     """Top-level member names of a complete JSON object; NULL for anything else."""
-    return F.json_object_keys(text)
+    return F.when(ends_as_object(text), F.json_object_keys(text))
 
 
 def reject_reason(value: Column, order_id: Column, amount: Column, text: Column) -> Column:

@@ -33,6 +33,9 @@ PAYLOADS = [
     b'{"order_id":-15,"amount":1,"customer_name":"\xe8\xb5\xb5\xe5\x90\xb4"}',
     b"{}",
     b'{"order_id":16,"amount":1,"created_at":null}',
+    b'{"order_id":17,"amount":3} trailing text',
+    b'{"order_id":18,"amount":4}\n\t ',
+    b'  {"order_id":19,"amount":5}',
 ]
 
 
