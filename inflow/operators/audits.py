@@ -349,6 +349,35 @@ def topic_order_violations(envelope: DataFrame, chunk: int = 1_000_000) -> DataF
     )
 
 
+def partition_skew(envelope: DataFrame) -> DataFrame:
+    """Messages per topic partition, their share of the topic and their ratio to the mean partition."""
+    per = envelope.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"))
+    total = per.agg(F.sum("messages").alias("_total"), F.count(F.lit(1)).alias("_parts"))
+    # One aggregate row, joined on a constant key.
+    joined = per.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
+    return joined.select(
+        "partition",
+        "messages",
+        (F.col("messages") / F.col("_total")).alias("share"),
+        (F.col("messages") * F.col("_parts") / F.col("_total")).alias("ratio_to_mean"),
+    )
+
+
+def small_files(lake: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
+    """Per stored date: files, rows, rows per file and how many files compaction would leave."""
+    per_file = lake.groupBy("date", "file_path").agg(F.count(F.lit(1)).alias("_rows"))
+    per_date = per_file.groupBy("date").agg(F.count(F.lit(1)).alias("files"), F.sum("_rows").alias("rows"))
+    needed = F.ceil(F.col("rows") / F.lit(target_rows)).cast("long")
+    return per_date.select(
+        "date",
+        "files",
+        "rows",
+        (F.col("rows") / F.col("files")).alias("rows_per_file"),
+        needed.alias("compacted_files"),
+        (F.col("files") > needed).alias("needs_compaction"),
+    )
+
+
 def republished_messages(envelope: DataFrame) -> DataFrame:
     """Keys decoded from two or more messages, when they were seen, and whether the copies differ."""
     decoded = decode_messages(envelope, keep=("timestamp",)).where(F.col("order_id").isNotNull())

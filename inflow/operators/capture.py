@@ -210,3 +210,27 @@ def replay_runs(ledger: DataFrame, source: DataFrame, published_keys: DataFrame)
     return covered.join(keys, "order_id", "left").select(
         "run_id", "status", "order_id", "created_at", F.coalesce("_pub", F.lit(False)).alias("published")
     )
+
+
+def run_summary(ledger: DataFrame, covered: DataFrame) -> DataFrame:
+    """Per capture run: the source rows its range covered, how many reached the topic, how many it skipped.
+
+    ``covered`` is the output of ``replay_runs``; runs that covered nothing
+    (or failed to read) are listed with zero counts.
+    """
+    counts = covered.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("covered_rows"), F.count_if(F.col("published")).alias("published_rows")
+    )
+    runs = ledger.select("run_id", "status", "cursor_from", "cursor_to")
+    joined = runs.join(counts, "run_id", "left")
+    covered_rows = F.coalesce(F.col("covered_rows"), F.lit(0))
+    published = F.coalesce(F.col("published_rows"), F.lit(0))
+    return joined.select(
+        "run_id",
+        "status",
+        "cursor_from",
+        "cursor_to",
+        covered_rows.alias("covered_rows"),
+        published.alias("published_rows"),
+        (covered_rows - published).alias("skipped_rows"),
+    )

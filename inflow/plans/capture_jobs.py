@@ -126,6 +126,13 @@ def ledger_replay_audit(spark: SparkSession, root: str) -> DataFrame:
     return capture.replay_runs(ledger, source, _published_keys(envelope))
 
 
+def capture_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture run: source rows its cursor range covered, published and skipped."""
+    ledger, source, envelope = load(spark, root, "capture_runs", "source_orders", "topic_messages")
+    covered = capture.replay_runs(ledger, source, _published_keys(envelope))
+    return capture.run_summary(ledger, covered)
+
+
 def ledger_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs that re-read an already captured range."""
     (ledger,) = load(spark, root, "capture_runs")

@@ -122,6 +122,21 @@ def lake_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return audits.file_inventory(lake)
 
 
+LAKE_SMALL_FILES_SQL = """
+WITH f AS (SELECT date, file_path, count(*) AS n FROM lake_orders GROUP BY date, file_path)
+SELECT date, count(*) AS files, sum(n) AS rows, sum(n) / count(*) AS rows_per_file,
+       CAST(ceil(sum(n) / 1000000) AS BIGINT) AS compacted_files,
+       count(*) > ceil(sum(n) / 1000000) AS needs_compaction
+FROM f GROUP BY date
+"""
+
+
+def lake_small_files(spark: SparkSession, root: str, target_rows: int = 1_000_000) -> DataFrame:
+    """Per date: files and rows, and whether compaction to ``target_rows`` per file would reduce the files."""
+    (lake,) = load(spark, root, "lake_orders")
+    return audits.small_files(lake, target_rows)
+
+
 def approx_distinct_keys_by_date(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct keys per date, exact for small groups.
 

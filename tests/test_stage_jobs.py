@@ -159,3 +159,22 @@ def test_ledger_replay_audit(spark, folder, tables):
                 want.add((run["run_id"], r["order_id"], r["order_id"] in tkeys))
     got = {(r["run_id"], r["order_id"], r["published"]) for r in capture_jobs.ledger_replay_audit(spark, folder).collect()}
     assert got == want
+
+
+def test_capture_run_summary(spark, folder, tables):
+    tkeys = brute.topic_keys(tables["topic_messages"])
+    want = {}
+    for run in tables["capture_runs"]:
+        covered = published = 0
+        if run["status"] in ("ok", "save_failed", "replay"):
+            end = run["cursor_to"] if run["cursor_to"] is not None else run["started_at"]
+            for r in tables["source_orders"]:
+                if r["created_at"] is not None and run["cursor_from"] < r["created_at"] <= end:
+                    covered += 1
+                    published += r["order_id"] in tkeys
+        want[run["run_id"]] = (covered, published, covered - published)
+    got = {
+        r["run_id"]: (r["covered_rows"], r["published_rows"], r["skipped_rows"])
+        for r in capture_jobs.capture_run_summary(spark, folder).collect()
+    }
+    assert got == want
