@@ -444,7 +444,7 @@ def exact_percentiles(values: DataFrame, col: str, fractions: list[float]) -> tu
         lo = int(h)
         spots.append((h, lo, min(lo + 1, n - 1)))
     wanted = sorted({i + 1 for _, lo, hi in spots for i in (lo, hi)})
-    ranked = with_position(values.select(col), [F.col(col).asc()], "_pos")
+    ranked = with_position(values.select(col), [F.col(col).asc()], "_pos", known_rows=n)
     picked = {r["_pos"]: r[col] for r in ranked.where(F.col("_pos").isin(wanted)).collect()}
     out = []
     for h, lo, hi in spots:

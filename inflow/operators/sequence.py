@@ -25,6 +25,8 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33
 
 # Row count up to which one task numbers the rows (a window over a single partition).
 SMALL_ROWS = 1_000_000
+# Rows per range partition when the input size is known.
+ROWS_PER_RANGE = 4_000_000
 
 
 def with_position(
@@ -41,13 +43,18 @@ def with_position(
     stay stable if a task is retried or an executor is lost. When the caller
     knows the input has at most ``SMALL_ROWS`` rows (``known_rows``), one
     task numbers them with a window instead, which saves the sampling and
-    checkpoint jobs on small inputs such as a single capture poll.
+    checkpoint jobs on small inputs such as a single capture poll; for
+    larger known sizes the range count grows so each range holds about
+    ``ROWS_PER_RANGE`` rows. Otherwise ``spark.sql.shuffle.partitions``
+    ranges are used.
     """
     if known_rows is not None and known_rows <= SMALL_ROWS:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None and known_rows is not None:
+        n = max(n, -(-known_rows // ROWS_PER_RANGE))
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

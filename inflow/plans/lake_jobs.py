@@ -57,6 +57,9 @@ def rebuild_lake_from_source(spark: SparkSession, root: str, lake: str | None =
     )
 
 
+# Upper bound on compaction write tasks; each task then writes several files.
+MAX_WRITE_TASKS = 100_000
+
 DEDUP_ORDER = ["file_time", "file_path", "created_at", "amount", "customer_name", "restaurant_name", "item", "order_status"]
 
 
@@ -94,14 +97,16 @@ def lake_compaction(
     """
     (stored,) = load(spark, root, "lake_orders")
     rows = stored.select(*LAKE_COLUMNS)
-    ranked = with_position(rows, [F.col("date").asc_nulls_first(), F.col("order_id").asc()], "_pos")
+    total = rows.count()
+    ranked = with_position(rows, [F.col("date").asc_nulls_first(), F.col("order_id").asc()], "_pos", known_rows=total)
     firsts = ranked.groupBy("date").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     slots = firsts.agg(F.sum(F.ceil(F.col("_rows") / F.lit(max_rows_per_file)))).first()[0] or 1
     # One row per date: a small, bounded table.
     slotted = ranked.join(F.broadcast(firsts), ranked["date"].eqNullSafe(firsts["date"])).drop(firsts["date"])
     slotted = slotted.withColumn("_slot", F.floor((F.col("_pos") - F.col("_first")) / F.lit(max_rows_per_file)))
     path = lake or f"{run_dir(spark, 'compact')}/lake"
-    spread = slotted.repartition(int(slots), "date", "_slot").select(*LAKE_COLUMNS)
+    # A task may hold several slots; maxRecordsPerFile keeps every file within the limit.
+    spread = slotted.repartition(int(min(slots, MAX_WRITE_TASKS)), "date", "_slot").select(*LAKE_COLUMNS)
     write_lake(spread, path, mode="overwrite", max_records_per_file=max_rows_per_file)
     publish_version(spark, table, path)
     written = read_lake(spark, path)

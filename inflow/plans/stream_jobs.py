@@ -20,16 +20,27 @@ from inflow.sources.topics import file_topic_stream
 from inflow.streaming import ingest
 
 
-def _topic(spark: SparkSession, root: str) -> DataFrame:
+def _topic(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     pin_utc(spark)
-    return file_topic_stream(spark, table_glob(root, "topic_messages"))
+    return file_topic_stream(spark, table_glob(root, "topic_messages"), max_files=max_files)
 
 
-def stream_ingest_lake(spark: SparkSession, root: str, lake: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Stream the whole topic from the earliest offset into a date-partitioned lake."""
+def stream_ingest_lake(
+    spark: SparkSession,
+    root: str,
+    lake: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the whole topic from the earliest offset into a date-partitioned lake.
+
+    ``max_files_per_batch`` splits a large backfill into several committed
+    micro-batches, so a failure redoes one batch instead of the whole topic.
+    """
     work = run_dir(spark, "ingest")
     lake = lake or f"{work}/lake"
-    q = ingest.start_ingest(_topic(spark, root), lake, checkpoint or f"{work}/checkpoint", available_now=True)
+    topic = _topic(spark, root, max_files_per_batch)
+    q = ingest.start_ingest(topic, lake, checkpoint or f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
     return read_lake(spark, lake)
 

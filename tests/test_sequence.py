@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from inflow.operators import sequence
 from inflow.operators.sequence import running_max_before, with_position, with_previous
 
 
@@ -30,3 +31,15 @@ def test_previous_row(spark):
     df = with_position(spark.createDataFrame([(k,) for k in (5, 3, 9, 1)], "k int"), [F.col("k").asc()], "p")
     got = {r["k"]: r["prev_k"] for r in with_previous(df, "p", ["k"]).collect()}
     assert got == {1: None, 3: 1, 5: 3, 9: 5}
+
+
+def test_small_and_sized_paths_agree(spark, monkeypatch):
+    rows = [(i, (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, v int")
+    order = [F.col("v").asc(), F.col("k").desc()]
+    small = {r["k"]: r["position"] for r in with_position(df, order, known_rows=len(rows)).collect()}
+    monkeypatch.setattr(sequence, "SMALL_ROWS", 10)
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 50)
+    sized = {r["k"]: r["position"] for r in with_position(df, order, known_rows=len(rows)).collect()}
+    assert small == sized
+    assert sorted(small.values()) == list(range(1, len(rows) + 1))
