@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def _end_offsets(spark: SparkSession, path: str) -> DataFrame:
     try:
         log = spark.read.schema("partition int, end_offset long").parquet(f"{path}/_end_offsets")
         return log.groupBy("partition").agg(F.max("end_offset").alias("_end"))
-    except Exception:  # a new topic has no log yet
+    except AnalysisException:  # a new topic has no log yet
         return spark.createDataFrame([], "partition int, _end long")
 
 

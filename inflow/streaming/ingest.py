@@ -21,6 +21,7 @@ import datetime as dt
 import json
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,6 +111,19 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def read_batched_lake_with_batch(spark: SparkSession, path: str) -> DataFrame:
+    """A micro-batch lake with its ``batch_id`` partition column."""
+    return spark.read.schema(BATCHED_LAKE_SCHEMA).parquet(path)
+
+
+def _lake_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        read_batched_lake_with_batch(spark, path)
+        return True
+    except AnalysisException:  # nothing written yet
+        return False
+
+
 def read_batched_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read a lake written by micro-batch writers, as the eight lake columns."""
     return read_batched_lake_with_batch(spark, path).select(*LAKE_COLUMNS)
@@ -161,6 +175,7 @@ def start_logged_ingest(
 
 
 def read_offset_log(spark: SparkSession, path: str) -> DataFrame:
+    """The offset log written by ``start_logged_ingest``, one row per batch and partition."""
     return spark.read.schema(OFFSET_LOG_SCHEMA).parquet(path).select(*OFFSET_LOG_SCHEMA.fieldNames())
 
 
@@ -211,19 +226,6 @@ def start_exactly_once(
     return _trigger(writer, interval, available_now).start()
 
 
-def read_batched_lake_with_batch(spark: SparkSession, path: str) -> DataFrame:
-    """A micro-batch lake with its ``batch_id`` partition column."""
-    return spark.read.schema(BATCHED_LAKE_SCHEMA).parquet(path)
-
-
-def _lake_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_batched_lake_with_batch(spark, path).limit(0).collect()
-        return True
-    except Exception:  # nothing written yet
-        return False
-
-
 def start_multi_sink(
     messages: DataFrame,
     sinks: Mapping[str, str],
