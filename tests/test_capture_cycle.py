@@ -6,6 +6,8 @@ the seed-and-increment walkthrough of the service; all names are made up.
 
 import datetime as dt
 import decimal
+import os
+import time
 import uuid
 
 import pytest
@@ -160,3 +162,33 @@ def test_source_schema_is_declared(scenario):
     s = scenario
     s.insert([5], [_t(12, 0)])
     assert [f.name for f in s.source().schema] == [f.name for f in SOURCE_SCHEMA]
+
+
+def test_checkpoint_records_offsets_and_commits(scenario):
+    s = scenario
+    s.insert([10, 20], [_t(12, 0), _t(12, 1)])
+    s.poll(_t(12, 2))
+    s.consume()
+    listing = set(os.listdir(s.cp))
+    assert {"offsets", "commits", "metadata"} <= listing
+    assert os.listdir(os.path.join(s.cp, "commits"))
+
+
+def test_new_row_reaches_the_lake_within_the_limit(scenario):
+    """A row inserted while capture and ingest run live appears in the lake within 20 seconds."""
+    s = scenario
+    s.insert([10], [_t(12, 0)])
+    s.poll(_t(12, 1))
+    q = ingest.start_ingest(file_topic_stream(s.spark, s.topic), s.lake, s.cp, interval="1 second")
+    try:
+        q.processAllAvailable()
+        start = time.time()
+        s.insert([77], [dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)])
+        seen = False
+        while time.time() - start < 20 and not seen:
+            s.poll(dt.datetime.now(dt.timezone.utc))
+            q.processAllAvailable()
+            seen = s.spark.read.parquet(s.lake).where(F.col("amount") == 77).count() == 1
+        assert seen and time.time() - start <= 20
+    finally:
+        q.stop()
