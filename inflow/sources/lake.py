@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,8 +120,3 @@ def publish_version(spark: SparkSession, table: str, path: str, fmt: str = "parq
         )
         spark.sql(f"MSCK REPAIR TABLE `{table}`")
     return spark.table(table)
-
-
-def new_version_path(root: str) -> str:
-    """A fresh folder for the next version of a lake."""
-    return f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"

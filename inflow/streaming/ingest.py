@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from inflow.operators.cleaning import clean_orders, decode_messages, first_per_key, ingest_rows
 from inflow.schemas import BATCHED_LAKE_SCHEMA, LAKE_COLUMNS, OFFSET_LOG_SCHEMA
 from inflow.sources.lake import format_options
+from inflow.sources.topics import kafka_stream
 
 DEFAULT_TRIGGER = "5 seconds"
 # Name of the observed per-batch metrics of the ingest stream.
@@ -61,6 +62,22 @@ def kafka_starting_offsets(topic: str, positions: Mapping[int, int], partitions:
     return json.dumps({topic: {str(p): int(positions.get(p, -2)) for p in partitions}})
 
 
+def resume_kafka_ingest(
+    spark: SparkSession,
+    brokers: str,
+    topic: str,
+    positions: Mapping[int, int],
+    partitions: Sequence[int],
+    lake: str,
+    checkpoint: str,
+    offset_log: str,
+    interval: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Resume ingest from a broker topic at recorded positions, with a fresh checkpoint and an offset log."""
+    start = kafka_starting_offsets(topic, positions, partitions)
+    return start_logged_ingest(kafka_stream(spark, brokers, topic, starting=start), lake, checkpoint, offset_log, interval)
+
+
 def start_ingest(
     messages: DataFrame,
     lake: str,

@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the plain-Python versions; restarts and redos add nothing."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -46,7 +47,23 @@ def test_restart_with_same_checkpoint_adds_nothing(spark, small):
 def test_resume_after_stop(spark, folder):
     msgs, offs = brute.load(folder, "topic_messages"), brute.load(folder, "consumer_offsets")
     want = brute.as_lake(brute.kept_rows(brute.pending(msgs, offs)))
-    assert _lake_rows(stream_jobs.resume_after_stop(spark, folder)) == want
+    log = f"{tempfile.mkdtemp(prefix='inflow-test-')}/offset_log"
+    assert _lake_rows(stream_jobs.resume_after_stop(spark, folder, offset_log=log)) == want
+    # The new batches are recorded: together they cover exactly the resumed messages.
+    ranges = {}
+    for m in brute.pending(msgs, offs):
+        lo, hi = ranges.get(m["partition"], (m["offset"], m["offset"]))
+        ranges[m["partition"]] = (min(lo, m["offset"]), max(hi, m["offset"]))
+    logged = ingest.read_offset_log(spark, log).groupBy("partition").agg(
+        F.min("start_offset").alias("lo"), F.max("end_offset").alias("hi"), F.countDistinct("batch_id").alias("b")
+    )
+    got = {r["partition"]: (r["lo"], r["hi"] - 1) for r in logged.collect()}
+    assert got == ranges
+
+
+def test_kafka_starting_offsets():
+    text = ingest.kafka_starting_offsets("orders", {0: 120, 2: 7}, [0, 1, 2])
+    assert json.loads(text) == {"orders": {"0": 120, "1": -2, "2": 7}}
 
 
 def _earliest(rows):
