@@ -159,6 +159,7 @@ def publish_increment(
     topic: str = "orders",
     partitions: int = 8,
     now: dt.datetime | None = None,
+    composite: bool = False,
 ) -> DataFrame:
     """One capture cycle: extract after the cursor, stage, publish, then record the new cursor.
 
@@ -169,19 +170,32 @@ def publish_increment(
     between republishes the increment on the next run, and downstream
     deduplication by key keeps one copy. An empty increment publishes
     nothing and appends no ledger row.
+
+    By default the cursor is the strict timestamp ``created_at > cursor``:
+    a row that ties with the cursor but commits after the poll is never
+    captured. ``composite=True`` uses a ``(created_at, order_id)`` cursor
+    instead, recording the key in the ledger, so such a row (with a higher
+    key, as serial keys are) is captured by the next poll.
     """
     spark = source.sparkSession
     started = now or dt.datetime.now(dt.timezone.utc)
-    cursor, run_id = ledger.state()
-    increment = capture.after_cursor(capture.project_columns(source), cursor)
+    cursor, key, run_id = ledger.state()
+    rows = capture.project_columns(source)
+    if composite:
+        increment = capture.after_composite_cursor(rows, cursor, key if key is not None else -(2**63))
+    else:
+        increment = capture.after_cursor(rows, cursor)
     increment.write.mode("overwrite").parquet(stage_path)
     staged = spark.read.schema(source.select(*ORDER_FIELDS).schema).parquet(stage_path)
-    top = staged.agg(F.max("created_at").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    top = staged.agg(
+        F.max(F.struct("created_at", "order_id")).alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
     if top["n"] == 0:
         return staged
     messages = staged.select(encode_json(*ORDER_FIELDS).alias("value"), F.col("created_at").alias("seq"))
     file_topic_publish(messages, topic_path, topic, partitions, started, known_rows=top["n"])
-    ledger.append(run_id, started, cursor, top["hi"], "ok")
+    hi_ts, hi_key = top["hi"]["created_at"], top["hi"]["order_id"]
+    ledger.append(run_id, started, cursor, hi_ts, "ok", cursor_key=hi_key if composite else None)
     return staged
 
 

@@ -84,6 +84,9 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+# The library's own ledger: the capture ledger plus the key half of a (created_at, order_id) cursor.
+CURSOR_LEDGER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("cursor_key", T.LongType())])
+
 # The stream consumer's offset log: one row per micro-batch and topic partition.
 OFFSET_LOG_SCHEMA = T.StructType(
     [

@@ -43,7 +43,8 @@ def test_any_split_into_polls_gives_the_clean_source(spark, cuts, restarts):
     cp = f"{work}/cp-0"
     for step, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         spark.createDataFrame(rows[lo:hi], SOURCE_SCHEMA).write.mode("append").parquet(src)
-        capture_jobs.publish_increment(spark.read.schema(SOURCE_SCHEMA).parquet(src), ledger, topic, f"{work}/stage-{step}")
+        source = spark.read.schema(SOURCE_SCHEMA).parquet(src)
+        capture_jobs.publish_increment(source, ledger, topic, f"{work}/stage-{step}", composite=True)
         if restarts[step % len(restarts)]:
             q = ingest.start_ingest(file_topic_stream(spark, topic), lake, cp, available_now=True)
             q.awaitTermination()
@@ -54,6 +55,20 @@ def test_any_split_into_polls_gives_the_clean_source(spark, cuts, restarts):
     assert got == want
 
 
+def test_strict_cursor_loses_a_tie_that_commits_later(spark):
+    """The default strict cursor cannot see a row stamped with the cursor time that commits after the poll."""
+    rows = _source_rows(7)  # rows 6 and 7 share one timestamp
+    work = tempfile.mkdtemp(prefix="inflow-prop-")
+    src, topic = f"{work}/source", f"{work}/topic"
+    ledger = CursorLedger(spark, f"{work}/ledger")
+    published = []
+    for step, part in enumerate((rows[:6], rows[6:])):
+        spark.createDataFrame(part, SOURCE_SCHEMA).write.mode("append").parquet(src)
+        out = capture_jobs.publish_increment(spark.read.schema(SOURCE_SCHEMA).parquet(src), ledger, topic, f"{work}/stage-{step}")
+        published += [r["order_id"] for r in out.collect()]
+    assert sorted(published) == [1, 2, 3, 4, 5, 6]
+
+
 def test_late_rows_land_in_their_own_old_date(spark, small):
     msgs = pq.read_table(os.path.join(small, "topic_messages.parquet"))
     work = tempfile.mkdtemp(prefix="inflow-test-")
