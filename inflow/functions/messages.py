@@ -63,7 +63,8 @@ def ends_as_object(text: Column) -> Column:
     Spark's parser stops at the end of the first value, so ``{...} extra``
     would otherwise decode as the object.
     """
-    return F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    # Most payloads end with the brace itself, which skips the trim.
+    return text.endswith("}") | F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
 
 
 def decode_json(text: Column, fields: Sequence[str] | None = None) -> Column:

@@ -25,8 +25,9 @@ def decode_messages(
     The struct is expanded with ``inline`` so that filters placed later do
     not make the optimizer parse the JSON again for each filtered field.
     """
-    parsed = F.array(decode_json(payload_text("value"), fields))
-    return envelope.select(*keep, F.inline(parsed))
+    # The text is cast once in a projection; the parse then reads the column.
+    texts = envelope.select(*keep, payload_text("value").alias("_text"))
+    return texts.select(*keep, F.inline(F.array(decode_json(F.col("_text"), fields))))
 
 
 def drop_null_key(df: DataFrame, key: str = "order_id") -> DataFrame:
