@@ -196,11 +196,11 @@ def read_offset_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(OFFSET_LOG_SCHEMA).parquet(path).select(*OFFSET_LOG_SCHEMA.fieldNames())
 
 
-def _neighbour_dates(dates: list) -> list:
+def _neighbour_dates(dates: list, days: int) -> list:
     out = set()
     for d in dates:
         if d is not None:
-            out.update({d - dt.timedelta(days=1), d, d + dt.timedelta(days=1)})
+            out.update(d + dt.timedelta(days=k) for k in range(-days, days + 1))
     return sorted(out)
 
 
@@ -210,6 +210,7 @@ def start_exactly_once(
     checkpoint: str,
     interval: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
+    near_days: int | None = 1,
 ) -> StreamingQuery:
     """Ingest that stores one row per order key despite republished and repeated messages.
 
@@ -221,6 +222,9 @@ def start_exactly_once(
     re-written with a zone offset) and the NULL date. Copies of one order
     come from one source row, so they share created_at. State therefore
     lives in the lake itself and never grows in memory; late rows are kept.
+    ``near_days`` widens the window of dates compared; ``None`` compares
+    with every stored key, which is exact for any copies but reads the key
+    column of the whole lake in every micro-batch.
     """
     spark = messages.sparkSession
 
@@ -231,10 +235,11 @@ def start_exactly_once(
             dates = [r["date"] for r in firsts.select("date").distinct().collect()]
             fresh = firsts
             if _lake_exists(spark, lake):
-                near = _neighbour_dates(dates)
                 stored = read_batched_lake_with_batch(spark, lake).where(F.col("batch_id") < batch_id)
-                stored = stored.where(F.col("date").isin(near) | F.col("date").isNull()).select("order_id")
-                fresh = firsts.join(stored, "order_id", "left_anti")
+                if near_days is not None:
+                    near = _neighbour_dates(dates, near_days)
+                    stored = stored.where(F.col("date").isin(near) | F.col("date").isNull())
+                fresh = firsts.join(stored.select("order_id"), "order_id", "left_anti")
             write_batch(fresh, lake, batch_id)
         finally:
             firsts.unpersist()

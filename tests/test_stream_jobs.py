@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inflow.operators.audits import ingest_rate
 from inflow.operators.cleaning import ingest_rows
 from inflow.plans import lake_jobs, stream_jobs
-from inflow.schemas import LAKE_COLUMNS
+from inflow.schemas import ENVELOPE_SCHEMA, LAKE_COLUMNS
 from inflow.sources.tables import read_table
 from inflow.sources.topics import file_topic_stream
 from inflow.streaming import ingest
@@ -146,3 +146,19 @@ def test_ingest_rate_windows(spark, small):
     got = {r["window_start"]: r["rows"] for r in ingest_rate(read_table(spark, small, "source_orders"), width="1 day").collect()}
     want = brute.counter(dt.datetime.combine(r["created_at"].date(), dt.time()) for r in src if r["created_at"] is not None)
     assert got == want
+
+
+def test_exactly_once_exact_mode_catches_copies_with_other_dates(spark):
+    # Made-up messages: order 5 is re-sent a week later with a shifted created_at.
+    def message(offset, created, status):
+        value = f'{{"order_id":5,"customer_name":"c","restaurant_name":"r","item":"i","amount":3.00,"order_status":"{status}","created_at":"{created}"}}'
+        return (None, value.encode(), "orders", 0, offset, dt.datetime(2026, 3, 1) + dt.timedelta(days=offset), 0)
+
+    for near_days, copies in ((1, 2), (None, 1)):
+        work = tempfile.mkdtemp(prefix="inflow-test-")
+        topic, lake, cp = f"{work}/topic", f"{work}/lake", f"{work}/cp"
+        spark.createDataFrame([message(0, "2026-03-01T10:00:00Z", "PLACED")], ENVELOPE_SCHEMA).write.parquet(f"{topic}/a")
+        ingest.start_exactly_once(file_topic_stream(spark, f"{topic}/*"), lake, cp, available_now=True, near_days=near_days).awaitTermination()
+        spark.createDataFrame([message(1, "2026-03-08T10:00:00Z", "DELIVERED")], ENVELOPE_SCHEMA).write.parquet(f"{topic}/b")
+        ingest.start_exactly_once(file_topic_stream(spark, f"{topic}/*"), lake, cp, available_now=True, near_days=near_days).awaitTermination()
+        assert ingest.read_batched_lake(spark, lake).count() == copies
