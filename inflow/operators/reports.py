@@ -101,3 +101,26 @@ def date_range(lake: DataFrame, first: dt.date | None = None, last: dt.date | No
     if last is not None:
         rows = rows.where(F.col("date") <= F.lit(last))
     return rows.select(*LAKE_COLUMNS)
+
+
+def approx_keys_by_date(lake: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Rows and approximate distinct non-NULL keys per stored date, exact for small groups.
+
+    HyperLogLog sketches (``approx_count_distinct``) merge map-side, so the
+    estimate costs one pass and a tiny shuffle. Dates whose estimate is
+    below ``exact_below`` are recounted exactly; the list of those dates is
+    the only thing that reaches the driver.
+    """
+    approx = lake.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("order_id", rsd).alias("approx_keys"),
+    )
+    small = [r["date"] for r in approx.where(F.col("approx_keys") < exact_below).select("date").collect()]
+    if not small:
+        return approx
+    in_small = F.col("date").isin([d for d in small if d is not None])
+    if None in small:
+        in_small = in_small | F.col("date").isNull()
+    exact = lake.where(in_small).groupBy(F.col("date").alias("_date")).agg(F.count_distinct("order_id").alias("_exact"))
+    joined = approx.join(exact, approx["date"].eqNullSafe(exact["_date"]), "left")
+    return joined.select("date", "rows", F.coalesce(F.col("_exact"), F.col("approx_keys")).cast("long").alias("approx_keys"))

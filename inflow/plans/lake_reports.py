@@ -138,24 +138,6 @@ def lake_small_files(spark: SparkSession, root: str, target_rows: int = 1_000_00
 
 
 def approx_distinct_keys_by_date(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct keys per date, exact for small groups.
-
-    HyperLogLog sketches (``approx_count_distinct``) merge map-side, so the
-    estimate costs one pass and a tiny shuffle. Dates whose estimate is
-    below ``exact_below`` are recounted exactly; the list of those dates is
-    the only thing that reaches the driver.
-    """
+    """Approximate distinct keys per date for duplicate monitoring, exact for small dates."""
     (lake,) = load(spark, root, "lake_orders")
-    approx = lake.groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_keys"),
-    )
-    small = [r["date"] for r in approx.where(F.col("approx_keys") < exact_below).select("date").collect()]
-    if not small:
-        return approx
-    in_small = F.col("date").isin([d for d in small if d is not None])
-    if None in small:
-        in_small = in_small | F.col("date").isNull()
-    exact = lake.where(in_small).groupBy("date").agg(F.count_distinct("order_id").alias("_exact"))
-    joined = approx.join(exact, approx["date"].eqNullSafe(exact["date"]), "left").drop(exact["date"])
-    return joined.select("date", "rows", F.coalesce(F.col("_exact"), F.col("approx_keys")).cast("long").alias("approx_keys"))
+    return reports.approx_keys_by_date(lake, rsd, exact_below)
