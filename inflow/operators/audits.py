@@ -459,7 +459,7 @@ def ingest_rate_hourly(source: DataFrame, envelope: DataFrame, lake: DataFrame)
     ins = source.where(F.col("created_at").isNotNull()).select(
         utc_hour("created_at").alias("hour"), F.lit(1).alias("inserted"), zero.alias("published"), zero.alias("stored"), zero.alias("rejected")
     )
-    top = classify_messages(envelope).select(
+    top = classify_messages(envelope, reasons_only=True).select(
         utc_hour("timestamp").alias("hour"),
         zero.alias("inserted"),
         F.lit(1).alias("published"),
