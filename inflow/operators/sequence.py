@@ -38,16 +38,18 @@ def with_position(
 ) -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``.
 
-    ``order`` must be a total order (end it with a unique key). The ranged
-    and numbered rows are checkpointed to shared storage once, so positions
-    stay stable if a task is retried or an executor is lost. When the caller
-    knows the input has at most ``SMALL_ROWS`` rows (``known_rows``), one
-    task numbers them with a window instead, which saves the sampling and
-    checkpoint jobs on small inputs such as a single capture poll; for
-    larger known sizes the range count grows so each range holds about
-    ``ROWS_PER_RANGE`` rows. Otherwise ``spark.sql.shuffle.partitions``
-    ranges are used.
+    ``order`` must be a total order (end it with a unique key). The rows
+    are counted first (pass ``known_rows`` when the count is already
+    known). Up to ``SMALL_ROWS`` rows, one task numbers them with a window,
+    which saves the sampling and checkpoint jobs. Larger inputs are
+    range-partitioned into ranges of about ``ROWS_PER_RANGE`` rows (at
+    least ``spark.sql.shuffle.partitions``), numbered within each range and
+    offset by the sizes of the earlier ranges; the ranged rows are
+    checkpointed to shared storage once, so positions stay stable if a task
+    is retried or an executor is lost.
     """
+    if known_rows is None and partitions is None:
+        known_rows = df.count()
     if known_rows is not None and known_rows <= SMALL_ROWS:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
