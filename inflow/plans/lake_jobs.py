@@ -41,6 +41,14 @@ def append_new_orders(spark: SparkSession, root: str, target: str | None = None)
     return spark.read.schema(SOURCE_SCHEMA).parquet(path)
 
 
+REBUILD_LAKE_FROM_SOURCE_SQL = """
+SELECT CAST(order_id AS INTEGER) AS order_id, customer_name, restaurant_name, item, amount, order_status,
+       CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS date, created_at
+FROM source_orders
+WHERE created_at > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND amount > 0
+"""
+
+
 def rebuild_lake_from_source(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Backfill: source rows -> encoded messages -> decoded, cleaned lake rows, written by date.
 
@@ -63,6 +71,17 @@ MAX_WRITE_TASKS = 100_000
 DEDUP_ORDER = ["file_time", "file_path", "created_at", "amount", "customer_name", "restaurant_name", "item", "order_status"]
 
 
+DEDUP_LAKE_SQL = """
+SELECT order_id, customer_name, restaurant_name, item, amount, order_status, created_at, date
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY file_time NULLS FIRST, file_path NULLS FIRST, created_at NULLS FIRST, amount NULLS FIRST,
+                 customer_name NULLS FIRST, restaurant_name NULLS FIRST, item NULLS FIRST, order_status NULLS FIRST) AS rn
+      FROM lake_orders)
+WHERE rn = 1
+"""
+
+
 def dedup_lake(spark: SparkSession, root: str, table: str = "lake_orders_dedup", lake: str | None = None) -> DataFrame:
     """Rewrite the lake with one row per key (the first copy that arrived) and swap it in.
 
@@ -115,6 +134,11 @@ def lake_compaction(
     return joined.select(*LAKE_COLUMNS, F.col("new_files").cast("int").alias("new_files"))
 
 
+LAKE_WRITE_FORMAT_SQL = """
+SELECT order_id, customer_name, restaurant_name, item, amount, order_status, created_at, date FROM lake_orders
+"""
+
+
 def lake_write_format(spark: SparkSession, root: str, format: str = "parquet") -> DataFrame:
     """Write the lake in parquet, orc, json or csv and read it back without loss."""
     (stored,) = load(spark, root, "lake_orders")

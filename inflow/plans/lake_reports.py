@@ -56,8 +56,19 @@ def distinct_key_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _default_customer(lake: DataFrame) -> str | None:
-    row = lake.where(F.col("customer_name").isNotNull()).agg(F.min_by("customer_name", "order_id").alias("n")).first()
-    return row["n"] if row else None
+    """The name on the lake row with the smallest key (the smallest name among that key's rows)."""
+    named = lake.where(F.col("customer_name").isNotNull())
+    row = named.agg(F.min(F.struct("order_id", "customer_name")).alias("first")).first()
+    return row["first"]["customer_name"] if row and row["first"] is not None else None
+
+
+_LAKE_COLUMN_LIST = "order_id, customer_name, restaurant_name, item, amount, order_status, created_at, date"
+
+CUSTOMER_LOOKUP_SQL = f"""
+SELECT {_LAKE_COLUMN_LIST} FROM lake_orders
+WHERE customer_name = (SELECT customer_name FROM lake_orders WHERE customer_name IS NOT NULL
+                       ORDER BY order_id, customer_name LIMIT 1)
+"""
 
 
 def customer_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
@@ -74,6 +85,9 @@ def lake_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return reports.preview(lake, n)
 
 
+LAKE_SCAN_DATE_RANGE_SQL = f"SELECT {_LAKE_COLUMN_LIST} FROM lake_orders"
+
+
 def lake_scan_date_range(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Lake rows whose stored date lies in an inclusive range."""
     (lake,) = load(spark, root, "lake_orders")
