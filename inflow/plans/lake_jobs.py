@@ -97,6 +97,12 @@ def dedup_lake(spark: SparkSession, root: str, table: str = "lake_orders_dedup",
     return publish_version(spark, table, path).select(*LAKE_COLUMNS)
 
 
+# The compacted lake holds exactly the stored rows (new_files is checked separately).
+LAKE_COMPACTION_SQL = """
+SELECT order_id, customer_name, restaurant_name, item, amount, order_status, created_at, date FROM lake_orders
+"""
+
+
 def lake_compaction(
     spark: SparkSession,
     root: str,
