@@ -13,7 +13,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from inflow.operators.capture import after_cursor, assign_serial_keys
+from inflow.operators.capture import after_composite_cursor, after_cursor, assign_serial_keys
 from inflow.plans import capture_jobs
 from inflow.schemas import ORDER_FIELDS, SOURCE_SCHEMA
 from inflow.sources.jdbc import jdbc_append, jdbc_scan
@@ -192,3 +192,12 @@ def test_new_row_reaches_the_lake_within_the_limit(scenario):
         assert seen and time.time() - start <= 20
     finally:
         q.stop()
+
+
+def test_composite_cursor_filter_reaches_the_database(scenario):
+    s = scenario
+    s.insert([1, 2, 3], [_t(12, 0), _t(12, 0), _t(12, 1)])
+    inc = after_composite_cursor(s.source(), _t(12, 0), 1)
+    plan = inc._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "Or(" in plan
+    assert sorted(r["order_id"] for r in inc.collect()) == [2, 3]
