@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,14 +31,21 @@ from inflow.llm.frames import map_rows, staged
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY, END_ID = 1024, 2
 #: Encoded words a worker remembers before it starts afresh, and the longest it remembers.
-REMEMBERED, LONGEST = 400_000, 40
-#: A run of white space and the characters up to the next one: no token spans two of these.
+REMEMBERED, LONGEST = 800_000, 40
+#: New words that are encoded at once, and characters per part of other long texts.
+BATCH_WORDS, PART_CHARS = 10_000, 100_000
 _WHITE = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+#: Where a run of white space begins: no token spans such a place.
+_CUT = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
 
 
 class Encoder:
-    """Texts to little-endian 32-bit ids; words met before are looked up, not encoded again."""
+    """Texts to little-endian 32-bit ids; words met before are looked up, not encoded again.
+
+    A text is split at single spaces, each of which belongs to the word after
+    it. Where a space is followed by more white space that does not hold, and
+    the text is encoded as it is, in parts.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -45,26 +53,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        # Byte-level vocabularies write a space as this letter; every word behind a space begins with such a token.
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.after_space: dict[str, bytes] = {}
 
-    def learn(self, chunks: set[str]) -> None:
-        """Encode the chunks that are not known yet."""
-        new = list(chunks)
-        for chunk, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(made.ids, "<u4").tobytes()
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set(chunks).difference(self.known)
-        if new:
-            self.learn(new)
-        ids = b"".join(map(self.known.__getitem__, chunks))
-        for chunk in new:
-            if len(chunk) > LONGEST:
-                del self.known[chunk]
-        return ids
+        first, *words = text.split(" ")
+        new = list(set(words).difference(self.after_space))
+        if any(not w or w[0] in _WHITE for w in new):
+            return b"".join(self.ids(part).tobytes() for part in _parts(text))
+        if len(self.after_space) > REMEMBERED:
+            self.after_space.clear()
+            new = list(set(words))
+        for at in range(0, len(new), BATCH_WORDS):
+            batch = new[at : at + BATCH_WORDS]
+            ids = self.ids(" " + " ".join(batch))
+            cuts, raw = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)], ids.tobytes()
+            self.after_space.update(zip(batch, map(raw.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        made = (self.ids(first).tobytes() if first else b"") + b"".join(map(self.after_space.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST:
+                del self.after_space[word]
+        return made
+
+
+def _parts(text: str) -> Iterator[str]:
+    """The text in parts of about ``PART_CHARS`` characters, cut only in front of a run of white space."""
+    at = 0
+    while len(text) - at > PART_CHARS and (cut := _CUT.search(text, at + PART_CHARS)):
+        yield text[at : cut.start()]
+        at = cut.start()
+    yield text[at:]
 
 
 @lru_cache(maxsize=2)
