@@ -14,7 +14,7 @@ from inflow.operators.sequence import with_position
 from inflow.plans._io import load
 from inflow.schemas import LAKE_COLUMNS, ORDER_FIELDS, SOURCE_SCHEMA
 from inflow.session import run_dir
-from inflow.sources.lake import lake_file_counts, publish_version, read_lake, write_lake
+from inflow.sources.lake import if_written, lake_file_counts, publish_version, read_lake, write_lake
 
 APPEND_NEW_ORDERS_SQL = """
 SELECT CAST((SELECT max(order_id) FROM source_orders)
@@ -27,18 +27,20 @@ FROM new_orders
 def append_new_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Insert keyless rows into a file-backed source table with serial keys and default times.
 
-    Keys continue after the greatest existing key in (load_id, line_no)
-    order; a client retry's repeated rows are inserted too, each with its own
+    Keys continue after the greatest key of the source and the target, in
+    (load_id, line_no) order, and only the inserted rows are returned; a client retry's repeated rows are inserted too, each with its own
     key. The key numbering is a range-partitioned position, so no single task
     numbers every row. (A database target assigns keys itself: use
     ``sources.jdbc.jdbc_append`` without the key column.)
     """
     new_rows, source = load(spark, root, "new_orders", "source_orders")
-    top = source.agg(F.max("order_id").alias("m")).first()["m"] or 0
-    keyed = assign_serial_keys(default_timestamp(new_rows, "loaded_at"), top + 1, ["load_id", "line_no"])
     path = target or f"{run_dir(spark, 'source-append')}/source_orders"
+    stored = if_written(lambda: spark.read.schema(SOURCE_SCHEMA).parquet(path))
+    keys = source.select("order_id") if stored is None else source.select("order_id").union(stored.select("order_id"))
+    top = keys.agg(F.max("order_id").alias("m")).first()["m"] or 0
+    keyed = assign_serial_keys(default_timestamp(new_rows, "loaded_at"), top + 1, ["load_id", "line_no"])
     keyed.select(*ORDER_FIELDS).write.mode("append").parquet(path)
-    return spark.read.schema(SOURCE_SCHEMA).parquet(path)
+    return spark.read.schema(SOURCE_SCHEMA).parquet(path).where(F.col("order_id") > top)
 
 
 REBUILD_LAKE_FROM_SOURCE_SQL = """
@@ -87,8 +89,8 @@ def dedup_lake(spark: SparkSession, root: str, table: str = "lake_orders_dedup",
 
     The first copy is a per-key minimum over (file_time, file_path, then the
     row's values, NULLs first), aggregated partially before the shuffle. The
-    new version is written to its own folder and published by pointing the
-    catalog table at it, so readers see the old lake or the new one.
+    new version is written to its own folder and published by replacing a view,
+    so readers see the old lake or the new one.
     """
     (stored,) = load(spark, root, "lake_orders")
     best = first_per_key(stored, "order_id", DEDUP_ORDER, ["date"])
@@ -214,10 +216,13 @@ def append_new_without_duplicates(spark: SparkSession, root: str, lake: str | No
     envelope, offsets, stored = load(spark, root, "topic_messages", "consumer_offsets", "lake_orders")
     pending = audits.pending_messages(envelope, offsets)
     rows = ingest_rows(pending, keep=("timestamp", "partition", "offset"))
+    path = lake or f"{run_dir(spark, 'merge')}/lake"
+    merged = if_written(lambda: read_lake(spark, path))
+    if merged is not None:
+        stored = stored.select("order_id").union(merged.select("order_id"))
     keys = stored.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.lit(1).alias("_stored"))
     absent = rows.join(keys, "order_id", "left_anti")
     firsts = first_per_key(absent, "order_id", ["timestamp", "partition", "offset"])
-    path = lake or f"{run_dir(spark, 'merge')}/lake"
     write_lake(firsts, path)
     return read_lake(spark, path)
 

@@ -51,8 +51,8 @@ LAKE_COLUMNS = ORDER_FIELDS + ("date",)
 
 LAKE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
-# A lake written by micro-batch writers: date=D/batch_id=N directories.
-BATCHED_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+# A lake written by micro-batch writers: date=D/stream=ID/batch_id=N directories.
+BATCHED_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 # A lake row as stored with its file lineage (path of the data file and its write time).
 STORED_LAKE_SCHEMA = T.StructType(

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,24 +102,28 @@ def lake_file_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 _TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The result of ``read``, or None when its folder does not exist yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish_version(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Point a catalog table at a freshly written lake version in one catalog operation.
+    """Publish a freshly written lake version under a name, in one catalog operation.
 
-    Readers that resolve the lake through the table see the old version or
-    the new one, never a mix of files; the old files stay in place for
-    readers already running.
+    Each version is a table of its own; the name is a view that is replaced
+    once the version's partitions are known. Readers see the old version or
+    the new one, never a mix, and old files stay for readers already running.
     """
     if not _TABLE_NAME.match(table):
         raise ValueError(f"invalid table name {table!r}")
-    location = path.replace("'", "\\'")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{location}'")
-        spark.sql(f"MSCK REPAIR TABLE `{table}`")
-        spark.sql(f"REFRESH TABLE `{table}`")
-    else:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE_SCHEMA.fields)
-        spark.sql(
-            f"CREATE TABLE `{table}` ({columns}) USING {fmt} PARTITIONED BY (`date`) LOCATION '{location}'"
-        )
-        spark.sql(f"MSCK REPAIR TABLE `{table}`")
+    version, location = f"{table}_{uuid.uuid4().hex[:12]}", path.replace("'", "\\'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE `{version}` ({columns}) USING {fmt} PARTITIONED BY (`date`) LOCATION '{location}'")
+    spark.sql(f"MSCK REPAIR TABLE `{version}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT {', '.join(f'`{c}`' for c in LAKE_COLUMNS)} FROM `{version}`")
     return spark.table(table)

@@ -7,9 +7,11 @@ Two sink styles:
   ``date=YYYY-MM-DD`` directories and late rows go to their own old date.
   The plan is narrow: one stage per micro-batch, no shuffle.
 - The ``foreachBatch`` jobs (exactly-once by key, several sinks, offset
-  log) write every micro-batch into ``date=D/batch_id=N`` directories with
-  dynamic partition overwrite, so a batch that is redone after a failure
-  replaces its own files instead of adding a second copy.
+  log) write every micro-batch into ``date=D/stream=ID/batch_id=N``
+  directories with dynamic partition overwrite, so a batch that is redone
+  after a failure replaces its own files instead of adding a second copy.
+  ID is the streaming query's id, which lives in its checkpoint: a new
+  checkpoint counts batches from 0 again but never touches older files.
 
 Never point the two styles at one folder: a folder holding the file sink's
 ``_spark_metadata`` log hides files written by anything else.
@@ -21,14 +23,13 @@ import datetime as dt
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inflow.operators.cleaning import clean_orders, decode_messages, first_per_key, ingest_rows
 from inflow.schemas import BATCHED_LAKE_SCHEMA, LAKE_COLUMNS, OFFSET_LOG_SCHEMA
-from inflow.sources.lake import format_options
+from inflow.sources.lake import format_options, if_written
 from inflow.sources.topics import kafka_stream
 
 DEFAULT_TRIGGER = "5 seconds"
@@ -116,43 +117,41 @@ def start_ingest(
     return _trigger(writer, interval, available_now).start()
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's lake rows so that a redo replaces them: (date, batch_id) partitions."""
+def _stream_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose micro-batch is being handled; a restart from its checkpoint keeps it."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def write_batch(rows: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Write one micro-batch's lake rows so that a redo replaces them: (date, stream, batch_id) partitions."""
     (
         rows.select(*LAKE_COLUMNS)
+        .withColumn("stream", F.lit(stream))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "batch_id")
+        .partitionBy("date", "stream", "batch_id")
         .parquet(path)
     )
 
 
 def read_batched_lake_with_batch(spark: SparkSession, path: str) -> DataFrame:
-    """A micro-batch lake with its ``batch_id`` partition column."""
+    """A micro-batch lake with its ``stream`` and ``batch_id`` partition columns."""
     return spark.read.schema(BATCHED_LAKE_SCHEMA).parquet(path)
 
 
-def _lake_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_batched_lake_with_batch(spark, path)
-        return True
-    except AnalysisException:  # nothing written yet
-        return False
-
-
 def read_batched_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read a lake written by micro-batch writers, as the eight lake columns."""
     return read_batched_lake_with_batch(spark, path).select(*LAKE_COLUMNS)
 
 
-def _offset_log_rows(batch: DataFrame, batch_id: int, planned_at: dt.datetime) -> DataFrame:
+def _offset_log_rows(batch: DataFrame, number: int, planned_at: dt.datetime) -> DataFrame:
     """Per-partition offset range of one micro-batch, in the offset-log layout."""
     committed = dt.datetime.now(dt.timezone.utc)
     return batch.groupBy("partition").agg(
         F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
     ).select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.lit(number).cast("long").alias("batch_id"),
         "partition",
         "start_offset",
         "end_offset",
@@ -161,6 +160,16 @@ def _offset_log_rows(batch: DataFrame, batch_id: int, planned_at: dt.datetime) -
     )
 
 
+def _log_number(spark: SparkSession, offset_log: str, stream: str, batch_id: int) -> int:
+    """Number of a micro-batch in the log: its own when it is redone, else one after the greatest."""
+    log = if_written(lambda: _read_log(spark, offset_log))
+    if log is None:
+        return 0
+    own = (F.col("stream") == stream) & (F.col("stream_batch") == batch_id)
+    found = log.agg(F.max(F.when(own, F.col("batch_id"))).alias("own"), F.max("batch_id").alias("last")).first()
+    return found["own"] if found["own"] is not None else (-1 if found["last"] is None else found["last"]) + 1
+
+
 def start_logged_ingest(
     messages: DataFrame,
     lake: str,
@@ -169,19 +178,25 @@ def start_logged_ingest(
     interval: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Ingest that also appends each committed batch's offset ranges to an offset log table."""
+    """Ingest that also appends each committed batch's offset ranges to an offset log table.
+
+    Batch numbers in the log go on from those already there, also with a new checkpoint.
+    """
+    spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stream = _stream_id(spark)
         planned = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist()
         try:
-            write_batch(ingest_rows(batch), lake, batch_id)
-            log = _offset_log_rows(batch, batch_id, planned)
+            write_batch(ingest_rows(batch), lake, stream, batch_id)
+            log = _offset_log_rows(batch, _log_number(spark, offset_log, stream, batch_id), planned)
             # The log row of a redone batch is rewritten, not repeated.
             (
-                log.write.mode("overwrite")
+                log.withColumns({"stream": F.lit(stream), "stream_batch": F.lit(batch_id).cast("long")})
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
+                .partitionBy("stream", "stream_batch")
                 .parquet(offset_log)
             )
         finally:
@@ -191,17 +206,13 @@ def start_logged_ingest(
     return _trigger(writer, interval, available_now).start()
 
 
-def read_offset_log(spark: SparkSession, path: str) -> DataFrame:
-    """The offset log written by ``start_logged_ingest``, one row per batch and partition."""
-    return spark.read.schema(OFFSET_LOG_SCHEMA).parquet(path).select(*OFFSET_LOG_SCHEMA.fieldNames())
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{OFFSET_LOG_SCHEMA.toDDL()}, stream string, stream_batch long").parquet(path)
 
 
-def _neighbour_dates(dates: list, days: int) -> list:
-    out = set()
-    for d in dates:
-        if d is not None:
-            out.update(d + dt.timedelta(days=k) for k in range(-days, days + 1))
-    return sorted(out)
+def read_offset_log(spark: SparkSession, path: str) -> DataFrame:
+    """The offset log written by ``start_logged_ingest``, one row per batch and partition."""
+    return _read_log(spark, path).select(*OFFSET_LOG_SCHEMA.fieldNames())
 
 
 def start_exactly_once(
@@ -210,21 +221,18 @@ def start_exactly_once(
     checkpoint: str,
     interval: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
-    near_days: int | None = 1,
 ) -> StreamingQuery:
     """Ingest that stores one row per order key despite republished and repeated messages.
 
     Within a micro-batch the earliest message per key wins (broker time,
     then partition, then offset), by a partial aggregation that also copes
-    with a key repeated millions of times. Keys already stored by earlier
-    batches are removed with an anti join against only the lake partitions
-    that can hold them: the batch's dates, the neighbouring days (a copy
-    re-written with a zone offset) and the NULL date. Copies of one order
-    come from one source row, so they share created_at. State therefore
-    lives in the lake itself and never grows in memory; late rows are kept.
-    ``near_days`` widens the window of dates compared; ``None`` compares
-    with every stored key, which is exact for any copies but reads the key
-    column of the whole lake in every micro-batch.
+    with a key repeated millions of times. Keys that any earlier batch has
+    stored, under whatever date and from whatever checkpoint, are removed
+    with an anti join. Only the key column is read, and only where it can lie
+    between the batch's least and greatest key: keys are serial, so the
+    files' statistics rule out most of the lake. State therefore lives in the
+    lake itself and never grows in memory; late rows are kept. One such
+    stream writes to a lake at a time.
     """
     spark = messages.sparkSession
 
@@ -232,15 +240,14 @@ def start_exactly_once(
         rows = ingest_rows(batch, keep=("timestamp", "partition", "offset"))
         firsts = first_per_key(rows, "order_id", ["timestamp", "partition", "offset"]).persist()
         try:
-            dates = [r["date"] for r in firsts.select("date").distinct().collect()]
-            fresh = firsts
-            if _lake_exists(spark, lake):
-                stored = read_batched_lake_with_batch(spark, lake).where(F.col("batch_id") < batch_id)
-                if near_days is not None:
-                    near = _neighbour_dates(dates, near_days)
-                    stored = stored.where(F.col("date").isin(near) | F.col("date").isNull())
-                fresh = firsts.join(stored.select("order_id"), "order_id", "left_anti")
-            write_batch(fresh, lake, batch_id)
+            stream, fresh = _stream_id(spark), firsts
+            stored = if_written(lambda: read_batched_lake_with_batch(spark, lake))
+            keys = firsts.agg(F.min("order_id"), F.max("order_id")).first()
+            if stored is not None and keys[0] is not None:
+                # A redone batch replaces its own files, so they don't count as stored.
+                earlier = stored.where((F.col("stream") != stream) | (F.col("batch_id") != batch_id))
+                fresh = firsts.join(earlier.where(F.col("order_id").between(*keys)).select("order_id"), "order_id", "left_anti")
+            write_batch(fresh, lake, stream, batch_id)
         finally:
             firsts.unpersist()
 
@@ -258,15 +265,16 @@ def start_multi_sink(
     """Write every micro-batch to several lakes under one checkpoint, idempotently per batch id.
 
     The batch is decoded once and cached for the duration of the batch; each
-    sink replaces its own (date, batch_id) partitions, so a redone batch
-    leaves exactly one copy in every sink.
+    sink replaces its own partitions, so a redone batch leaves exactly one
+    copy in every sink.
     """
+    spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest_rows(batch).persist()
+        rows, stream = ingest_rows(batch).persist(), _stream_id(spark)
         try:
             for path in sinks.values():
-                write_batch(rows, path, batch_id)
+                write_batch(rows, path, stream, batch_id)
         finally:
             rows.unpersist()
 

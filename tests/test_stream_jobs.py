@@ -148,17 +148,27 @@ def test_ingest_rate_windows(spark, small):
     assert got == want
 
 
-def test_exactly_once_exact_mode_catches_copies_with_other_dates(spark):
-    # Made-up messages: order 5 is re-sent a week later with a shifted created_at.
-    def message(offset, created, status):
-        value = f'{{"order_id":5,"customer_name":"c","restaurant_name":"r","item":"i","amount":3.00,"order_status":"{status}","created_at":"{created}"}}'
+def test_exactly_once_catches_copies_with_other_dates_and_checkpoints(spark):
+    # Made-up messages: order 5 is sent again with other, then unreadable times.
+    def message(offset, created):
+        value = f'{{"order_id":5,"customer_name":"c","restaurant_name":"r","item":"i","amount":3.00,"order_status":"PLACED","created_at":"{created}"}}'
         return (None, value.encode(), "orders", 0, offset, dt.datetime(2026, 3, 1) + dt.timedelta(days=offset), 0)
 
-    for near_days, copies in ((1, 2), (None, 1)):
-        work = tempfile.mkdtemp(prefix="inflow-test-")
-        topic, lake, cp = f"{work}/topic", f"{work}/lake", f"{work}/cp"
-        spark.createDataFrame([message(0, "2026-03-01T10:00:00Z", "PLACED")], ENVELOPE_SCHEMA).write.parquet(f"{topic}/a")
-        ingest.start_exactly_once(file_topic_stream(spark, f"{topic}/*"), lake, cp, available_now=True, near_days=near_days).awaitTermination()
-        spark.createDataFrame([message(1, "2026-03-08T10:00:00Z", "DELIVERED")], ENVELOPE_SCHEMA).write.parquet(f"{topic}/b")
-        ingest.start_exactly_once(file_topic_stream(spark, f"{topic}/*"), lake, cp, available_now=True, near_days=near_days).awaitTermination()
-        assert ingest.read_batched_lake(spark, lake).count() == copies
+    work = tempfile.mkdtemp(prefix="inflow-test-")
+    topic, lake = f"{work}/topic", f"{work}/lake"
+    for offset, (created, checkpoint) in enumerate([("2026-03-01T10:00:00Z", "a"), ("2026-03-08T10:00:00Z", "a"), ("nope", "a"), ("nope", "b")]):
+        spark.createDataFrame([message(offset, created)], ENVELOPE_SCHEMA).write.parquet(f"{topic}/{offset}")
+        ingest.start_exactly_once(file_topic_stream(spark, f"{topic}/*"), lake, f"{work}/{checkpoint}", available_now=True).awaitTermination()
+        assert ingest.read_batched_lake(spark, lake).count() == 1
+
+
+def test_a_new_checkpoint_keeps_stored_rows_and_continues_the_log(spark, small):
+    work = tempfile.mkdtemp(prefix="inflow-test-")
+    topic = read_table(spark, small, "topic_messages")
+    half = topic.agg(F.expr("CAST(median(offset) AS BIGINT)")).first()[0]
+    for name, part in (("a", topic.where(F.col("offset") < half)), ("b", topic.where(F.col("offset") >= half))):
+        part.write.parquet(f"{work}/{name}")
+        ingest.start_logged_ingest(file_topic_stream(spark, f"{work}/{name}"), f"{work}/lake", f"{work}/cp-{name}", f"{work}/log", available_now=True).awaitTermination()
+    assert ingest.read_batched_lake(spark, f"{work}/lake").count() == len(brute.kept_rows(brute.load(small, "topic_messages")))
+    log = ingest.read_offset_log(spark, f"{work}/log")
+    assert sorted(r[0] for r in log.select("batch_id").distinct().collect()) == [0, 1]
