@@ -72,8 +72,9 @@ def test_packed_pieces_cover_every_document_once(make_docs):
 
 @pytest.mark.xfail(reason="with few pieces, exact complements use up short ones that later gaps need: some 7% more sequences")
 def test_few_pieces_need_no_more_sequences_than_plain_best_fit():
-    rnd = random.Random(6)
-    lengths = [rnd.randint(1, 60) for _ in range(200)] + [rnd.randint(400, 1024) for _ in range(90)]
+    encoder = packing.Encoder(os.path.join(folder(), packing.TOKENIZER_FILE))
+    whole = [len(encoder.encode(t)) // 4 + 1 for t in [*mixed_texts(200), *(invented(n, n) for n in range(100, 400, 5))]]
+    lengths = [x for n in whole for x in [1024] * ((n - 1) // 1024) + [(n - 1) % 1024 + 1]]
     assert sum(times for _, times in packing.plan_patterns(Counter(lengths))) <= best_fit(sorted(lengths, reverse=True))
 
 
