@@ -4,8 +4,9 @@ Only the histogram of piece lengths decides how sequences are filled, so the
 plan is made from at most ``capacity`` counts however large the corpus is.
 The plan is a list of patterns ("512 + 300 + 212, 40,000 times"): for each
 length it looks up a single length, then a pair, then a triple that fills the
-gap exactly, and uses the combination as often as the counts allow; what
-finds no exact complement is placed best-fit, longest first. Pieces take
+gap exactly, and uses the combination as often as the counts allow; a gap
+without an exact complement gets the best fit, the combination that leaves
+least of it open. Pieces take
 their places by rank within their length, which needs no sort.
 
 NULL texts count as empty; an empty text is the end token alone. An empty
@@ -17,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -151,46 +152,50 @@ def _pair(have: np.ndarray, total: int) -> tuple[int, int] | None:
     return (total - int(found[0]), int(found[0])) if len(found) else None
 
 
+def _fill(have: np.ndarray, gap: int) -> tuple[int, ...] | None:
+    """The exact complement of ``gap``, or of the largest smaller gap that has one."""
+    if exact := _exact_fill(have, gap):
+        return exact
+    # Bit s of a mask says that one, two or three available lengths sum to s, if there are enough of each.
+    lengths, mask = np.flatnonzero(have[:gap]).tolist(), (1 << gap) - 1
+    singles, pairs, triples = sum(1 << n for n in lengths), 0, 0
+    for n in lengths:
+        pairs |= singles << n & mask
+    for n in lengths:
+        triples |= pairs << n & mask
+    sums = singles | pairs | triples
+    while sums:
+        nearest = sums.bit_length() - 1
+        if fill := _exact_fill(have, nearest):
+            return fill
+        sums ^= 1 << nearest
+    return None
+
+
 def plan_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths that fit one sequence, each with its number of sequences; together they use every piece once."""
+    """Patterns of lengths that fit one sequence, each with its number of sequences; together they use every piece once.
+
+    Each sequence starts with the longest piece left and is filled until
+    nothing that is left fits.
+    """
     have = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         have[length] = n
-    patterns: list[tuple[tuple[int, ...], int]] = [((capacity,), int(have[capacity]))] if have[capacity] else []
-    have[capacity] = 0
-    rest: list[tuple[int, int]] = []
-    for length in range(capacity - 1, 0, -1):
-        while have[length]:
-            have[length] -= 1
-            fill = _exact_fill(have, capacity - length)
-            have[length] += 1
-            if fill is None:
-                rest.append((length, int(have[length])))
-                have[length] = 0
-                break
-            used = Counter((length, *fill))
-            times = min(int(have[x]) // n for x, n in used.items())
-            patterns.append(((length, *fill), times))
-            for x, n in used.items():
-                have[x] -= n * times
-    open_bins: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
-    for length, n in rest:
-        gap = length
-        while n and gap < capacity:
-            if not open_bins[gap]:
-                gap += 1
-                continue
-            inside, times = open_bins[gap].pop()
-            used = min(times, n)
-            if times > used:
-                open_bins[gap].append((inside, times - used))
-            open_bins[gap - length].append(((*inside, length), used))
-            n -= used
-        while n:
-            each = min(capacity // length, n)
-            open_bins[capacity - each * length].append(((length,) * each, n // each))
-            n %= each
-    return patterns + [x for bins in open_bins.values() for x in bins]
+    patterns: list[tuple[tuple[int, ...], int]] = []
+    for longest in range(capacity, 0, -1):
+        while have[longest]:
+            inside, gap = [longest], capacity - longest
+            have[longest] -= 1
+            while gap and (fill := _fill(have, gap)):
+                np.subtract.at(have, list(fill), 1)
+                inside += fill
+                gap -= sum(fill)
+            used = Counter(inside)
+            more = min(int(have[length]) // n for length, n in used.items())
+            for length, n in used.items():
+                have[length] -= n * more
+            patterns.append((tuple(inside), 1 + more))
+    return patterns
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

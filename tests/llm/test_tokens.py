@@ -5,7 +5,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from inflow.llm import byte_bpe, packing
@@ -70,7 +69,6 @@ def test_packed_pieces_cover_every_document_once(make_docs):
         assert end <= 1024
 
 
-@pytest.mark.xfail(reason="with few pieces, exact complements use up short ones that later gaps need: some 7% more sequences")
 def test_few_pieces_need_no_more_sequences_than_plain_best_fit():
     encoder = packing.Encoder(os.path.join(folder(), packing.TOKENIZER_FILE))
     whole = [len(encoder.encode(t)) // 4 + 1 for t in [*mixed_texts(200), *(invented(n, n) for n in range(100, 400, 5))]]
