@@ -9,9 +9,10 @@ blocks and discards pairs by bounds that follow from the set sizes alone:
 2. Of n shingles only the n - ceil(0.75 n) + 1 rarest by that table can be all
    that is needed to meet any partner. Columns of these that hold one node are
    dropped; what is left is small.
-3. Nodes are gathered around the node that covers most of their columns. Each
-   such cluster is multiplied exactly, in blocks of bounded size, and gives a
-   spanning set of its links.
+3. Nodes are gathered around the node that covers most of their columns, and
+   clusters that meet in a column too often become one. Each cluster is
+   multiplied exactly, in blocks of bounded size, and gives a spanning set of
+   its links.
 4. Pairs across clusters count their common columns; the count and both sizes
    bound the true overlap, and only pairs that can still link are compared.
 
@@ -39,6 +40,8 @@ WIDTH, SIMILARITY = 5, 75
 CELL_BITS, PART_CELLS = 21, 1 << 15
 #: Most nodes of a cluster that are multiplied with each other at once, and columns per step.
 BLOCK_NODES, BLOCK_COLUMNS = 1_500, 4_096
+#: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
+MEETINGS = 4
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -134,6 +137,20 @@ def _gather(incidence: DataFrame, similarity: int) -> DataFrame:
     return connected(best.select(F.col("node").alias("a"), F.col("centre").alias("b"))).select(F.col("id").alias("node"), F.col("root").alias("cluster"))
 
 
+def _merge(incidence: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``clusters``, with those made one between which a column would give more than ``MEETINGS`` pairs a node.
+
+    Afterwards the pairs across clusters grow with the nodes, not with their square.
+    """
+    placed = incidence.join(clusters.withColumn("placed", F.lit(True)), "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    held = placed.groupBy("gram", "cluster").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
+    busy = held.groupBy("gram").agg(F.min("cluster").alias("least"), pairs.alias("pairs"), F.sum("n").alias("nodes")).where(F.col("pairs") > MEETINGS * F.col("nodes"))
+    roots = connected(held.join(busy, "gram").select(F.col("cluster").alias("a"), F.col("least").alias("b"))).withColumnRenamed("id", "cluster")
+    nodes = placed.select("node", "cluster", "placed").distinct().join(roots, "cluster", "left")
+    return nodes.where("placed OR root IS NOT NULL").select("node", F.coalesce("root", "cluster").alias("cluster"))
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections: the incidence matrix times its transpose, some columns at a time."""
     total = np.zeros((len(sets), len(sets)), np.float32)
@@ -237,7 +254,7 @@ def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WI
     every = _incidence(texts.where("doc_id IS NOT NULL"), levels, width, similarity).repartition("gram")
     repeated = every.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("gram")
     incidence = staged(every.join(repeated, "gram", "left_semi").distinct(), "shared-shingles")
-    clusters = staged(_gather(incidence, similarity), "clusters")
+    clusters = staged(_merge(incidence, staged(_gather(incidence, similarity), "gathered")), "clusters")
     pairs = staged(_candidates(incidence, clusters, similarity), "candidates")
     wanted = clusters.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
     ids = sizes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))

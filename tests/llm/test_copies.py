@@ -2,6 +2,9 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
+from inflow.llm import ngram_join
 from inflow.llm.exact_copies import copy_decisions, drop_exact_copies
 from inflow.llm.ngram_join import similar_texts
 from tests.llm.conftest import ODD, invented
@@ -50,7 +53,9 @@ def classes(rows):
     return {i: (len(sets[i]), find(i)) for i in sets}
 
 
-def test_similar_texts_match_all_pairs(make_docs):
+@pytest.mark.parametrize("meetings", [ngram_join.MEETINGS, 0], ids=["usual clusters", "every meeting cluster made one"])
+def test_similar_texts_match_all_pairs(make_docs, monkeypatch, meetings):
+    monkeypatch.setattr(ngram_join, "MEETINGS", meetings)
     rows = list(ODD)
     for k in range(12):
         words = invented(40 + 20 * k, 50 + k).split()
