@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inflow.schemas import MESSAGE_SCHEMA
+from inflow.schemas import AMOUNT_TYPE, MESSAGE_SCHEMA
 
 # Written timestamp pattern: ISO 8601 in UTC with microseconds, e.g. 2026-03-01T04:10:10.334512Z.
 MICROS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -58,30 +58,45 @@ _JSON_SPACE = " \t\r\n"
 
 
 def ends_as_object(text: Column) -> Column:
-    """The text ends with ``}`` after trailing white space: no stray text after the object.
-
-    Spark's parser stops at the end of the first value, so ``{...} extra``
-    would otherwise decode as the object.
-    """
+    """The text ends with ``}`` after trailing white space, which rules most stray text out without parsing."""
     # Most payloads end with the brace itself, which skips the trim.
     return text.endswith("}") | F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
 
 
+def _whole_object(text: Column, schema: T.StructType) -> Column:
+    """The text parsed as the only member of an object.
+
+    Spark's parser stops at the end of the first value; inside an object,
+    whatever follows the text's own object breaks the syntax and gives NULL.
+    """
+    member = T.StructType([T.StructField("m", schema)])
+    return F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), member, _DECODE_OPTIONS)["m"]
+
+
 def decode_json(text: Column, fields: Sequence[str] | None = None) -> Column:
-    """Parse message text into the typed struct (see module rules).
+    """Parse message text into a struct (see module rules); ``amount`` stays text until ``read_amount``.
 
     ``fields`` limits the struct to some members: the parser then skips the
     others without converting them, with the same values for those kept.
     """
-    schema = MESSAGE_SCHEMA
-    if fields is not None:
-        schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in fields])
-    return F.when(ends_as_object(text), F.from_json(text, schema, _DECODE_OPTIONS))
+    chosen = [f for f in MESSAGE_SCHEMA.fields if fields is None or f.name in fields]
+    schema = T.StructType([T.StructField("amount", T.StringType()) if f.name == "amount" else f for f in chosen])
+    return F.when(ends_as_object(text), _whole_object(text, schema))
+
+
+# A JSON number, also when written as text.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def read_amount(amount: Column) -> Column:
+    """Amount text in cents, rounded half up; NULL when it is not a number or too large."""
+    return F.when(amount.rlike(_NUMBER), amount.try_cast(AMOUNT_TYPE))
 
 
 def message_keys(text: Column) -> Column:
     """Top-level member names of a complete JSON object; NULL for anything else."""
-    return F.when(ends_as_object(text), F.json_object_keys(text))
+    complete = _whole_object(text, T.StructType([MESSAGE_SCHEMA["order_id"]])).isNotNull()
+    return F.when(ends_as_object(text) & complete, F.json_object_keys(text))
 
 
 def reject_reason(value: Column, order_id: Column, amount: Column, text: Column) -> Column:

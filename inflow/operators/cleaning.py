@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inflow.functions.dates import utc_date
-from inflow.functions.messages import decode_json, payload_text
+from inflow.functions.messages import decode_json, payload_text, read_amount
 from inflow.schemas import LAKE_COLUMNS
 
 
@@ -27,7 +27,13 @@ def decode_messages(
     """
     # The text is cast once in a projection; the parse then reads the column.
     texts = envelope.select(*keep, payload_text("value").alias("_text"))
-    return texts.select(*keep, F.inline(F.array(decode_json(F.col("_text"), fields))))
+    return typed_fields(texts, keep, fields)
+
+
+def typed_fields(texts: DataFrame, keep: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
+    """``keep`` and the typed fields of the message in ``_text``, parsed once per row."""
+    parsed = texts.select(*keep, F.inline(F.array(decode_json(F.col("_text"), fields))))
+    return parsed.withColumn("amount", read_amount(F.col("amount"))) if fields is None or "amount" in fields else parsed
 
 
 def drop_null_key(df: DataFrame, key: str = "order_id") -> DataFrame:

@@ -36,6 +36,14 @@ PAYLOADS = [
     b'{"order_id":17,"amount":3} trailing text',
     b'{"order_id":18,"amount":4}\n\t ',
     b'  {"order_id":19,"amount":5}',
+    b'{"order_id":20,"amount":5} {"order_id":21,"amount":6}',
+    b'{"order_id":22,"amount":5},{"order_id":23,"amount":6}',
+    b'{"order_id":24,"amount":5} x }',
+    b'{"amount":5} {"amount":6}',
+    b'{"order_id":25,"amount":"12,34"}',
+    b'{"order_id":26,"amount":true}',
+    b'{"order_id":27,"amount":1.2e1}',
+    b'{"order_id":28,"amount":99999999.994}',
 ]
 
 

@@ -110,8 +110,10 @@ def test_multi_sink_redo_of_a_batch_is_idempotent(spark, small):
     envelope = spark.read.parquet(os.path.join(small, "topic_messages.parquet"))
     batch = ingest_rows(envelope)
     for _ in range(2):
-        ingest.write_batch(batch, f"{work}/lake", 7)
+        ingest.write_batch(batch, f"{work}/lake", "first", 7)
     assert ingest.read_batched_lake(spark, f"{work}/lake").count() == batch.count()
+    ingest.write_batch(batch, f"{work}/lake", "second", 7)
+    assert ingest.read_batched_lake(spark, f"{work}/lake").count() == 2 * batch.count()
 
 
 def test_append_new_without_duplicates(spark, folder):
