@@ -94,9 +94,12 @@ def committed_positions(offsets: DataFrame) -> DataFrame:
 
 
 def with_consumed_flag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add ``consumed``: the message lies before its partition's committed position."""
-    positions = committed_positions(offsets)
-    joined = messages.join(positions, "partition", "left")
+    """Add ``consumed``: the message lies before its partition's committed position.
+
+    Positions are one row per topic partition, so they are broadcast and the
+    messages are not shuffled on that key of few values.
+    """
+    joined = messages.join(F.broadcast(committed_positions(offsets)), "partition", "left")
     consumed = F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False))
     return joined.withColumn("consumed", consumed).drop("committed_offset")
 
