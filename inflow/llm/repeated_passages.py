@@ -10,6 +10,10 @@ common, has to fit one task. Sorted neighbours of different documents are
 extended to both sides, up to ``MIN_WORDS`` words each way; longer passages
 keep further positions and their pieces join.
 
+A run that recurs in varying surroundings can have its longest match far away
+in both orders. So every window of ``MIN_WORDS`` words around a repeated run is
+also counted by its hash: one that two documents hold is always reported.
+
 Documents without an id, NULL and short texts report nothing. Repetition
 inside one document is not a shared passage. Words are compared by 16-bit
 hashes once their runs agree by a 64-bit hash.
@@ -41,14 +45,19 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
+def _runs(words: np.ndarray, gram: int) -> np.ndarray:
+    """One hash per run of ``gram`` consecutive words."""
+    runs = np.zeros(len(words) - gram + 1, np.uint64)
+    for k in range(gram):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(runs)]
+    return mix(runs)
+
+
 def minimisers(words: np.ndarray, length: int = MIN_WORDS, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """Kept positions and the hashes of the runs that begin there."""
     if len(words) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    runs = np.zeros(len(words) - gram + 1, np.uint64)
-    for k in range(gram):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(runs)]
-    runs = mix(runs)
+    runs = _runs(words, gram)
     width = length - gram + 1
     least = np.pad(_slide(runs, width, np.minimum), width - 1)
     kept = _slide(least, width, np.maximum) == runs
@@ -58,6 +67,16 @@ def minimisers(words: np.ndarray, length: int = MIN_WORDS, gram: int = GRAM) ->
     return at, runs[at]
 
 
+def _windows(words: np.ndarray, keys: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows of ``length`` words whose smallest run is one of ``keys``."""
+    runs = _runs(words, gram)
+    at = np.flatnonzero(np.isin(_slide(runs, length - gram + 1, np.minimum), keys))
+    hashes = np.zeros(len(at), np.uint64)
+    for k in (*range(0, length - gram, gram), length - gram):
+        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + runs[at + k])
+    return at, hashes
+
+
 def _contexts(words: np.ndarray, at: np.ndarray, length: int) -> tuple[list[bytes], list[bytes]]:
     """The ``length`` words from each position on, and those before it backwards, as 16-bit hashes; 0 is the text's end."""
     small = np.pad((words >> np.uint64(48)).astype(">u2") | 1, length)
@@ -127,6 +146,15 @@ def _compare_sorted(suffixes: DataFrame, order: tuple[str, ...], length: int, pa
     return passages.unionByName(suffixes.sparkSession.createDataFrame(rows, passages.schema)) if rows else passages
 
 
+def _held_twice(windows: DataFrame, length: int) -> DataFrame:
+    """Stretches of windows (key, doc_id, at) that another document holds too, as passages (doc_id, start, end, other)."""
+    # Written first, so that the join's sides are plain shuffles and a frequent window can be split over tasks.
+    shared = staged(windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high"), "shared-windows")
+    held = windows.join(shared, "key").select("doc_id", F.col("at").cast("long").alias("start"), F.when(F.col("low") != F.col("doc_id"), F.col("low")).otherwise(F.col("high")).alias("other"))
+    stretch = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("other", "start"))
+    return held.withColumn("stretch", stretch).groupBy("doc_id", "other", "stretch").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).select("doc_id", "start", "end", "other")
+
+
 def shared_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
     """doc_id, start_word, end_word, n_words and a document that shares the longest part, per passage of ``length`` words or more."""
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -148,11 +176,17 @@ def shared_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
             here = np.isin(kept, at)
             after, before = _contexts(words, kept[here], length)
             yield {"key": keys[here].astype(np.int64), "doc_id": [doc.as_py()] * len(after), "at": kept[here], "after": after, "before": before}
-
-    suffixes = staged(map_rows(texts.join(places, "doc_id").select("doc_id", "text", "at"), contexts, _SUFFIX), "suffixes")
+            if len(after):
+                starts, hashes = _windows(words, keys[here], length)
+                none = pa.nulls(len(starts), pa.binary())
+                yield {"key": hashes.astype(np.int64), "doc_id": np.full(len(starts), doc.as_py()), "at": starts, "after": none, "before": none}
+
+    # Suffixes with their contexts, and windows, which have none.
+    made = staged(map_rows(texts.join(places, "doc_id").select("doc_id", "text", "at"), contexts, _SUFFIX), "suffixes")
+    suffixes, windows = made.where("after IS NOT NULL"), made.where("after IS NULL").select("key", "doc_id", "at")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = [_compare_sorted(suffixes, order, length, partitions) for order in (("key", "after", "doc_id", "at"), ("key", "before", "doc_id", "at"))]
-    spans = found[0].unionByName(found[1]).groupBy("doc_id", "start", "end").agg(F.min("other").alias("other"))
+    spans = found[0].unionByName(found[1]).unionByName(_held_twice(windows, length)).groupBy("doc_id", "start", "end").agg(F.min("other").alias("other"))
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     pieces = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("long")).withColumn("passage", F.sum("new").over(by_start))

@@ -1,5 +1,7 @@
 import base64
 import hashlib
+import random
+from collections import defaultdict
 
 from inflow.llm.repeated_passages import shared_passages
 from inflow.llm.warc import read_archives, write_archives
@@ -14,6 +16,27 @@ def test_planted_passages_are_found_whole(make_docs):
     assert got == {i: (80 + i, 135 + i) for i in range(12)} | {50: (0, 400), 51: (90, 490)}
 
 
+def test_passages_around_a_frequent_run_are_all_found(make_docs):
+    rnd, line = random.Random(5), invented(10, 1).split()
+    left, right = ([invented(45, 10 * side + i).split() for i in range(3)] for side in (1, 2))
+    rows = []
+    for i in range(150):
+        # Each text follows one of three surroundings for some words on either side of the line, then goes its own way.
+        before, after = rnd.choice(left)[rnd.randint(0, 45) :], rnd.choice(right)[: rnd.randint(0, 45)]
+        rows.append((i, " ".join([*invented(60, 1000 + i).split(), *before, *line, *after, *invented(60, 2000 + i).split()])))
+    holders = defaultdict(set)
+    for i, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            holders[tuple(words[at : at + 50])].add((i, at))
+    expected = {}
+    for places in holders.values():
+        for i, at in places if len({i for i, _ in places}) > 1 else ():
+            start, end = expected.get(i, (at, at + 50))
+            expected[i] = min(start, at), max(end, at + 50)
+    assert {r.doc_id: (r.start_word, r.end_word) for r in shared_passages(make_docs(rows)).collect()} == expected
+
+
 def test_passages_of_an_empty_table(make_docs):
     assert shared_passages(make_docs([])).collect() == []
 
