@@ -3,9 +3,11 @@
 Every text is scanned for three kinds of credentials (``assign``, ``access``,
 ``hex``) and for opaque tokens: long strings that mix digits with both cases.
 The values' hashes are counted over the whole corpus by distinct repository
-(by default the document) and distinct owner (by default its source). A value
-that several owners hold is a copied example; one that a single owner holds
-looks live. Opaque tokens that look live are reported as a fourth kind,
+(by default the document) and distinct owner (by default its source), where
+exact copies of a text count once: a mirrored document does not make its
+credentials examples. A value is a copied example if no single owner has all
+the texts that hold it, or if it is in ``EXAMPLE_REPOS`` repositories with
+different texts; any other looks live. Opaque tokens that look live are reported as a fourth kind,
 ``opaque``; credentials of the three kinds are always reported.
 
 NULL texts count as empty and have no spans. A NULL owner or repository is
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from inflow.llm.frames import free_name, map_rows, staged
 
 KINDS = ("assign", "access", "hex", "opaque")
-#: Owners from which on a value counts as a copied example.
-EXAMPLE_OWNERS = 2
+#: Repositories from which on a value counts as a copied example, even of a single owner.
+EXAMPLE_REPOS = 10
 MASK = "[SECRET]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -63,13 +65,14 @@ def _value_hash(value: str) -> str:
 
 
 def scan_texts(docs: DataFrame, owner_col: str = "source", repo_col: str = "doc_id", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: counts of the three kinds, their digest, and all candidates with hashed values."""
+    """Per row: counts of the three kinds, their digest, all candidates with hashed values, and the text's hash if it has any."""
 
     def rows(batch):
-        made = {n: [] for n in ("n_assign", "n_access", "n_hex", "base_sha256", "found")}
+        made = {n: [] for n in ("copy", "n_assign", "n_access", "n_hex", "base_sha256", "found")}
         for text in batch.column(1):
             spans = find_spans(text.as_py() or "")
             base = [s for s in spans if s[1] < 3]
+            made["copy"].append(_value_hash(text.as_py()) if spans else None)
             for kind, name in enumerate(("n_assign", "n_access", "n_hex")):
                 made[name].append(sum(s[1] == kind for s in base))
             made["base_sha256"].append(hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b, _ in base).encode()).hexdigest())
@@ -77,22 +80,25 @@ def scan_texts(docs: DataFrame, owner_col: str = "source", repo_col: str = "doc_
         yield made | {"doc_id": batch.column(0), "owner": batch.column(2), "repo": batch.column(3)}
 
     columns = [F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.coalesce(F.col(owner_col).cast("string"), F.lit("\0")), F.coalesce(F.col(repo_col).cast("string"), F.lit("\0"))]
-    schema = "doc_id long, owner string, repo string, n_assign long, n_access long, n_hex long, base_sha256 string, found array<struct<start:int,kind:int,end:int,value:string>>"
+    schema = "doc_id long, owner string, repo string, copy string, n_assign long, n_access long, n_hex long, base_sha256 string, found array<struct<start:int,kind:int,end:int,value:string>>"
     named = docs.select(*(c.alias(n) for c, n in zip(columns, ("doc_id", "text", "owner", "repo"), strict=True)))
     return map_rows(named, rows, schema)
 
 
-def value_owners(scanned: DataFrame) -> DataFrame:
-    """Per candidate value: in how many repositories and with how many owners it occurs."""
-    values = scanned.select("owner", "repo", F.explode("found.value").alias("value"))
-    return values.groupBy("value").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repo").alias("repos"))
+def copied_values(scanned: DataFrame) -> DataFrame:
+    """Per candidate value: whether it is a copied example."""
+    values = scanned.select("owner", "repo", "copy", F.explode("found.value").alias("value"))
+    spread = values.groupBy("value").agg(F.countDistinct("copy").alias("texts"), F.countDistinct("repo").alias("repos"))
+    owned = values.groupBy("value", "owner").agg(F.countDistinct("copy").alias("owned")).groupBy("value").agg(F.max("owned").alias("owned"))
+    several_owners, many_repos = F.col("owned") < F.col("texts"), F.least("repos", "texts") >= EXAMPLE_REPOS
+    return spread.join(owned, "value").select("value", (several_owners | many_repos).alias("copied"))
 
 
 def find_secrets(docs: DataFrame, owner_col: str = "source", repo_col: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: counts, the digest of the base spans, all reported spans, and how many look live or copied."""
     scanned = staged(scan_texts(docs, owner_col, repo_col).withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
-    spans = scanned.select("row", F.inline("found")).join(value_owners(scanned), "value")
-    live = F.col("owners") < EXAMPLE_OWNERS
+    spans = scanned.select("row", F.inline("found")).join(copied_values(scanned), "value")
+    live = ~F.col("copied")
     reported = (
         spans.where(live | (F.col("kind") < 3))
         .groupBy("row")
@@ -113,7 +119,7 @@ def mask_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_
     """
     scanned = staged(scan_texts(docs, owner_col, id_col, id_col, text_col), "secret-candidates")
     opaque = scanned.select("doc_id", F.inline("found")).where("kind = 3")
-    live = opaque.join(value_owners(scanned).where(F.col("owners") < EXAMPLE_OWNERS), "value")
+    live = opaque.join(copied_values(scanned).where("NOT copied"), "value")
     values, key = free_name(docs, "live_values"), free_name(docs, "live_id")
     live = live.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("value").alias(values))
     joined = docs.join(live, F.col(id_col).cast("long").eqNullSafe(F.col(key)), "left").drop(key)
