@@ -83,17 +83,18 @@ def _values() -> Column:
 def binomial_tail(rejected: Column, trials: Column, risk: float) -> Column:
     """P(X <= rejected) for X ~ Binomial(trials, risk): the certainty that is missing when the true rate were ``risk``.
 
-    Sums the exact terms by their ratio; beyond the mean the answer cannot be
-    small, so 1 is returned without summing.
+    Keeps the logarithm of the latest exact term and the sum as a multiple of
+    that term, since the first terms of many trials are too small for a double.
+    Beyond the mean the answer cannot be small, so 1 is returned without summing.
     """
-    start = F.struct(F.exp(trials * F.log1p(F.lit(-risk))).alias("term"), F.exp(trials * F.log1p(F.lit(-risk))).alias("sum"))
+    start = F.struct((trials * F.log1p(F.lit(-risk))).alias("log_term"), F.lit(1.0).alias("multiple"))
 
     def add(state: Column, i: Column) -> Column:
-        term = state["term"] * (trials - i + 1) / i * (risk / (1 - risk))
-        return F.struct(term.alias("term"), (state["sum"] + term).alias("sum"))
+        growth = (trials - i + 1) / i * (risk / (1 - risk))
+        return F.struct((state["log_term"] + F.log(growth)).alias("log_term"), (state["multiple"] / growth + 1).alias("multiple"))
 
     ranks = F.when(rejected > 0, F.sequence(F.lit(1).cast("long"), rejected)).otherwise(F.array().cast("array<bigint>"))
-    return F.when(rejected >= trials * risk, F.lit(1.0)).otherwise(F.aggregate(ranks, start, add, lambda state: state["sum"]))
+    return F.when(rejected >= trials * risk, F.lit(1.0)).otherwise(F.aggregate(ranks, start, add, lambda state: F.exp(state["log_term"]) * state["multiple"]))
 
 
 def fit_cutoffs(statistics: DataFrame, good: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE) -> DataFrame:
