@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from inflow.llm.shingles import mix, word_hashes
 
 MIN_WORDS, GRAM = 50, 8
 _SUFFIX = "key long, doc_id long, at int, after binary, before binary"
+#: Suffixes at a partition's border: of its first document, of its last one, and the few that show what lies beyond.
+_SEED, _HEAD, _TAIL = 0, 1, 2
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -115,35 +118,92 @@ def _columns(batch: pa.RecordBatch, length: int) -> list[np.ndarray]:
     return [batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy().astype(np.int64), *words]
 
 
+def _beyond(seeds: list[np.ndarray], parts: np.ndarray) -> dict[tuple[int, int], list[np.ndarray]]:
+    """Per (partition, side) the nearest suffix of another document across the border, if it has the same run.
+
+    ``seeds`` are the suffixes at the ends of each partition's first and last document, in order.
+    """
+    key, doc = seeds[:2]
+    near = {}
+    for part in np.unique(parts):
+        inside = np.flatnonzero(parts == part)
+        for side, at, step in ((_HEAD, inside[0], -1), (_TAIL, inside[-1], 1)):
+            to = at + step
+            while 0 <= to < len(key) and key[to] == key[at] and doc[to] == doc[at]:
+                to += step
+            if 0 <= to < len(key) and key[to] == key[at]:
+                near[int(part), side] = [x[to : to + 1] for x in seeds]
+    return near
+
+
 def _compare_sorted(suffixes: DataFrame, order: tuple[str, ...], length: int, partitions: int) -> DataFrame:
-    """Shared passages of neighbours in the given order, partition borders included."""
+    """Shared passages of neighbours in the given order, wherever batches and partitions end.
+
+    Suffixes of one document that follow each other have the same neighbours.
+    They are held until the next document comes; those at a partition's ends
+    are written out and compared with the nearest suffix beyond the border.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, edges = None, []
+        part, held, headed = TaskContext.get().partitionId(), [], False
+
+        def matched(columns: list[np.ndarray]) -> pa.RecordBatch:
+            found = _matches(*columns, length)
+            return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), *(pa.nulls(len(found[0]), t) for t in kinds)], names)
+
+        def at_border(columns: list[np.ndarray], side: int, rank: int = 0) -> pa.RecordBatch:
+            key, doc, at, after, before = columns
+            marks = (np.full(len(key), x) for x in (part, rank, side))
+            return pa.RecordBatch.from_arrays([pa.array(doc), *map(pa.array, marks), pa.array(key), pa.array(at, pa.int32()), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in (after, before))], names)
+
         for batch in batches:
             if not batch.num_rows:
                 continue
-            edges = edges[:1] + [batch.slice(0, 1)] * (not edges) + [batch.slice(batch.num_rows - 1)]
             now = _columns(batch, length)
-            if held is not None:
-                now = [np.concatenate(x) for x in zip(held, now, strict=True)]
-            found = _matches(*now, length)
-            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), *(pa.nulls(len(found[0]), t) for t in kinds)], names)
-            # The last suffix, and the last one of another document, may have neighbours in the next batch.
-            other = np.flatnonzero(now[1] != now[1][-1])[-1:]
-            held = [x[np.r_[other, len(now[0]) - 1]] for x in now]
-        for edge in edges:
-            yield pa.RecordBatch.from_arrays([edge.column(1), *[pa.nulls(1, pa.int64())] * 3, edge.column(0), edge.column(2), edge.column(3), edge.column(4)], names)
+            if held and all((x == y[-1]).all() for x, y in zip(now[:2], held[-1][:2], strict=True)):
+                held.append(now)
+                continue
+            now = [np.concatenate(x) for x in zip(*held, now, strict=True)]
+            yield matched(now)
+            changes = np.flatnonzero((now[0][1:] != now[0][:-1]) | (now[1][1:] != now[1][:-1])) + 1
+            if len(changes) and not headed:
+                headed = True
+                yield at_border([x[: changes[0]] for x in now], _HEAD)
+                for rank, at in enumerate((0, changes[0])):
+                    yield at_border([x[at : at + 1] for x in now], _SEED, rank)
+            # The last document's suffixes may go on in the next batch; the one before them is their neighbour.
+            held = [[x[changes[-1] - 1 :] for x in now]] if len(changes) else [now]
+        if held:
+            last = [np.concatenate(x) for x in zip(*held, strict=True)]
+            if headed:
+                yield matched(last)
+                yield at_border([x[:1] for x in last], _SEED, 2)
+                last = [x[1:] for x in last]
+            else:
+                yield at_border(last, _HEAD)
+            yield at_border([x[-1:] for x in last], _SEED, 3)
+            yield at_border(last, _TAIL)
 
     names, kinds = ["doc_id", "start", "end", "other", "key", "at", "after", "before"], (pa.int64(), pa.int32(), pa.binary(), pa.binary())
     ordered = suffixes.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     found = staged(ordered.mapInArrow(run, "doc_id long, start long, end long, other long, key long, at int, after binary, before binary"), "passages")
-    # Two suffixes per partition: the driver compares the last of each with the first of the next.
-    edges = found.where("key IS NOT NULL").select("key", "doc_id", "at", "after", "before").orderBy(*order).toArrow().combine_chunks().to_batches()
-    between = zip(*_matches(*_columns(edges[0], length), length), strict=True) if edges else ()
-    rows = [tuple(map(int, x)) for x in between]
     passages = found.where("key IS NULL").select("doc_id", "start", "end", "other")
-    return passages.unionByName(suffixes.sparkSession.createDataFrame(rows, passages.schema)) if rows else passages
+    border = found.where("key IS NOT NULL").select("key", "doc_id", "at", "after", "before", F.col("start").alias("part"), F.col("end").alias("rank"), F.col("other").alias("side"))
+    # At most four suffixes per partition reach the driver.
+    seeds = border.where(F.col("side") == _SEED).orderBy("part", "rank").toArrow().combine_chunks().to_batches()
+    near = _beyond(_columns(seeds[0], length), seeds[0].column(5).to_numpy()) if seeds else {}
+    if not near:
+        return passages
+
+    def compare(batch):
+        columns, parts, sides = _columns(batch, length), batch.column(5).to_numpy(), batch.column(7).to_numpy()
+        for (part, side), other in near.items():
+            here = (parts == part) & (sides == side)
+            if here.any():
+                matches = _matches(*(np.concatenate([x[here], y]) for x, y in zip(columns, other, strict=True)), length)
+                yield dict(zip(("doc_id", "start", "end", "other"), matches, strict=True))
+
+    return passages.unionByName(map_rows(border.where(F.col("side") != _SEED), compare, passages.schema))
 
 
 def _held_twice(windows: DataFrame, length: int) -> DataFrame:

@@ -3,7 +3,10 @@ import hashlib
 import random
 from collections import defaultdict
 
-from inflow.llm.repeated_passages import shared_passages
+import numpy as np
+import pytest
+
+from inflow.llm.repeated_passages import _compare_sorted, shared_passages
 from inflow.llm.warc import read_archives, write_archives
 from tests.llm.conftest import ODD, invented
 
@@ -37,6 +40,24 @@ def test_passages_around_a_frequent_run_are_all_found(make_docs):
     assert {r.doc_id: (r.start_word, r.end_word) for r in shared_passages(make_docs(rows)).collect()} == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_borders_hide_no_neighbour(spark, partitions):
+    def suffix(doc, at, last):
+        return 7, doc, at, np.array([5, 5, 5, last], ">u2").tobytes(), np.array([6, 6, last, last], ">u2").tobytes()
+
+    # Document 1 repeats a run 40 times before and 40 times after the suffixes of document 2.
+    rows = [suffix(1, 100 * i, i if i < 41 else i + 9) for i in range(1, 81)] + [suffix(2, 10, 45), suffix(2, 30, 46)]
+    suffixes = spark.createDataFrame(rows, "key long, doc_id long, at int, after binary, before binary")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = {(r.doc_id, r.start, r.end, r.other) for r in _compare_sorted(suffixes, ("key", "after", "doc_id", "at"), 4, partitions).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {x[1] for x in found if x[0] == 1} == {100 * i - 2 for i in range(1, 81)}
+    assert {x[3] for x in found if x[0] == 1} == {2} and {x[3] for x in found if x[0] == 2} == {1}
+
+
 def test_passages_of_an_empty_table(make_docs):
     assert shared_passages(make_docs([])).collect() == []
 
