@@ -14,6 +14,7 @@ from inflow.operators.sequence import with_position
 from inflow.plans._io import load
 from inflow.schemas import LAKE_COLUMNS, ORDER_FIELDS, SOURCE_SCHEMA
 from inflow.session import run_dir
+from inflow.sources.key_index import BUCKETS, KeyIndex
 from inflow.sources.lake import if_written, lake_file_counts, publish_version, read_lake, write_lake
 
 APPEND_NEW_ORDERS_SQL = """
@@ -226,3 +227,16 @@ def append_new_without_duplicates(spark: SparkSession, root: str, lake: str | No
     write_lake(firsts, path)
     return read_lake(spark, path)
 
+
+
+LAKE_KEYS_SQL = """
+SELECT DISTINCT order_id FROM lake_orders WHERE order_id IS NOT NULL
+"""
+
+
+def lake_key_index(spark: SparkSession, root: str, buckets: int = BUCKETS, index: str | None = None) -> DataFrame:
+    """Index the lake's order keys in buckets, adding only those that the index does not have yet."""
+    (stored,) = load(spark, root, "lake_orders")
+    keys = KeyIndex(spark, index or f"{run_dir(spark, 'key-index')}/keys", buckets)
+    keys.extend(stored)
+    return keys.keys()

@@ -51,8 +51,26 @@ LAKE_COLUMNS = ORDER_FIELDS + ("date",)
 
 LAKE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
+# A row that takes the place of a later copy names the batch that stored that copy.
+REPLACES_FIELDS = [T.StructField("replaces_stream", T.StringType()), T.StructField("replaces_batch", T.LongType())]
+
 # A lake written by micro-batch writers: date=D/stream=ID/batch_id=N directories.
-BATCHED_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())])
+BATCHED_LAKE_SCHEMA = T.StructType(
+    LAKE_SCHEMA.fields + REPLACES_FIELDS + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
+
+# The index of stored order keys: when the stored copy arrived and which batch stored it, in bucket=N directories.
+KEY_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.IntegerType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("stream", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 
 # A lake row as stored with its file lineage (path of the data file and its write time).
 STORED_LAKE_SCHEMA = T.StructType(

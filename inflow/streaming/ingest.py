@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inflow.operators.cleaning import clean_orders, decode_messages, first_per_key, ingest_rows
-from inflow.schemas import BATCHED_LAKE_SCHEMA, LAKE_COLUMNS, OFFSET_LOG_SCHEMA
+from inflow.schemas import BATCHED_LAKE_SCHEMA, LAKE_COLUMNS, OFFSET_LOG_SCHEMA, REPLACES_FIELDS
+from inflow.sources.key_index import ARRIVAL, BUCKETS, KeyIndex
 from inflow.sources.lake import format_options, if_written
 from inflow.sources.topics import kafka_stream
 
@@ -124,8 +125,9 @@ def _stream_id(spark: SparkSession) -> str:
 
 def write_batch(rows: DataFrame, path: str, stream: str, batch_id: int) -> None:
     """Write one micro-batch's lake rows so that a redo replaces them: (date, stream, batch_id) partitions."""
+    replaces = [c.name for c in REPLACES_FIELDS if c.name in rows.columns]
     (
-        rows.select(*LAKE_COLUMNS)
+        rows.select(*LAKE_COLUMNS, *replaces)
         .withColumn("stream", F.lit(stream))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -140,9 +142,28 @@ def read_batched_lake_with_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BATCHED_LAKE_SCHEMA).parquet(path)
 
 
+#: Most replaced rows that are broadcast when a lake is read.
+REPLACED_BROADCAST = 1_000_000
+
+
+def without_replaced(rows: DataFrame) -> DataFrame:
+    """Rows of a micro-batch lake less those whose place an earlier copy from a later batch has taken.
+
+    Such copies are rare and column statistics find them without reading the
+    lake, so most reads need no join.
+    """
+    replaced = rows.where(F.col("replaces_stream").isNotNull()).select(
+        "order_id", F.col("replaces_stream").alias("stream"), F.col("replaces_batch").alias("batch_id")
+    )
+    found = replaced.count()
+    if not found:
+        return rows
+    return rows.join(F.broadcast(replaced) if found <= REPLACED_BROADCAST else replaced, ["order_id", "stream", "batch_id"], "left_anti")
+
+
 def read_batched_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read a lake written by micro-batch writers, as the eight lake columns."""
-    return read_batched_lake_with_batch(spark, path).select(*LAKE_COLUMNS)
+    return without_replaced(read_batched_lake_with_batch(spark, path)).select(*LAKE_COLUMNS)
 
 
 def _offset_log_rows(batch: DataFrame, number: int, planned_at: dt.datetime) -> DataFrame:
@@ -215,40 +236,57 @@ def read_offset_log(spark: SparkSession, path: str) -> DataFrame:
     return _read_log(spark, path).select(*OFFSET_LOG_SCHEMA.fieldNames())
 
 
+def first_copies(batch: DataFrame) -> DataFrame:
+    """The lake row of each order's earliest message in a batch, with its arrival columns."""
+    return first_per_key(ingest_rows(batch, keep=ARRIVAL), "order_id", ARRIVAL)
+
+
+def unseen_or_earlier(firsts: DataFrame, index: KeyIndex, stream: str, batch_id: int) -> DataFrame:
+    """Rows whose order is not indexed, or only with a copy that arrived later; ``stored`` is that copy's entry."""
+    known = index.lookup(firsts, stream, batch_id)
+    if known is None:
+        return firsts.withColumn("stored", F.lit(None).cast("struct<stream: string, batch_id: bigint>"))
+    earlier = F.struct(*ARRIVAL) < F.struct(*(F.col(f"stored.{c}").alias(c) for c in ARRIVAL))
+    # Without an arrival time a stored copy is never replaced.
+    replaceable = F.col("stored.timestamp").isNotNull() & earlier
+    return firsts.join(known, "order_id", "left").where(F.col("stored").isNull() | replaceable)
+
+
 def start_exactly_once(
     messages: DataFrame,
     lake: str,
     checkpoint: str,
     interval: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Ingest that stores one row per order key despite republished and repeated messages.
 
-    Within a micro-batch the earliest message per key wins (broker time,
-    then partition, then offset), by a partial aggregation that also copes
-    with a key repeated millions of times. Keys that any earlier batch has
-    stored, under whatever date and from whatever checkpoint, are removed
-    with an anti join. Only the key column is read, and only where it can lie
-    between the batch's least and greatest key: keys are serial, so the
-    files' statistics rule out most of the lake. State therefore lives in the
-    lake itself and never grows in memory; late rows are kept. One such
-    stream writes to a lake at a time.
+    The earliest message of a key wins (broker time, then partition, then
+    offset), however the topic is cut into batches. Within a batch that is a
+    partial aggregation, which also copes with a key repeated millions of
+    times. Across batches an index of stored keys below the lake
+    (``_keys``, hidden from readers) tells which orders earlier batches
+    stored, under whatever date and from whatever checkpoint. A copy that
+    arrived earlier than the stored one is written with a note that replaces
+    it; ``read_batched_lake`` leaves the replaced row out. State never grows
+    in memory and late rows are kept. One such stream writes to a lake at a
+    time. A lake without an index gets one first.
     """
     spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest_rows(batch, keep=("timestamp", "partition", "offset"))
-        firsts = first_per_key(rows, "order_id", ["timestamp", "partition", "offset"]).persist()
+        stream, index = _stream_id(spark), KeyIndex(spark, f"{lake}/_keys", buckets)
+        if index.entries() is None and (stored := if_written(lambda: read_batched_lake_with_batch(spark, lake))) is not None:
+            index.extend(stored.where((F.col("stream") != stream) | (F.col("batch_id") != batch_id)))
+        firsts = first_copies(batch).persist()
+        fresh = unseen_or_earlier(firsts, index, stream, batch_id).persist()
         try:
-            stream, fresh = _stream_id(spark), firsts
-            stored = if_written(lambda: read_batched_lake_with_batch(spark, lake))
-            keys = firsts.agg(F.min("order_id"), F.max("order_id")).first()
-            if stored is not None and keys[0] is not None:
-                # A redone batch replaces its own files, so they don't count as stored.
-                earlier = stored.where((F.col("stream") != stream) | (F.col("batch_id") != batch_id))
-                fresh = firsts.join(earlier.where(F.col("order_id").between(*keys)).select("order_id"), "order_id", "left_anti")
-            write_batch(fresh, lake, stream, batch_id)
+            replaces = {"replaces_stream": F.col("stored.stream"), "replaces_batch": F.col("stored.batch_id")}
+            write_batch(fresh.withColumns(replaces), lake, stream, batch_id)
+            index.add(fresh, stream, batch_id)
         finally:
+            fresh.unpersist()
             firsts.unpersist()
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
