@@ -11,11 +11,12 @@ from inflow.functions.dates import EPOCH
 from inflow.functions.messages import encode_json
 from inflow.operators import capture
 from inflow.operators.cleaning import decode_messages
+from inflow.operators.sequence import with_position
 from inflow.plans._io import load
 from inflow.schemas import ORDER_FIELDS
 from inflow.session import run_dir
 from inflow.sources.ledger import CursorLedger
-from inflow.sources.topics import file_topic_publish, keyed_messages
+from inflow.sources.topics import Send, file_target, keyed_messages
 
 EXTRACT_AFTER_CURSOR_SQL = """
 SELECT order_id, customer_name, restaurant_name, item, amount, order_status, created_at
@@ -154,22 +155,22 @@ def publish_keyed_messages(spark: SparkSession, root: str, partitions: int = 8)
 def publish_increment(
     source: DataFrame,
     ledger: CursorLedger,
-    topic_path: str,
+    send: Send,
     stage_path: str,
-    topic: str = "orders",
-    partitions: int = 8,
     now: dt.datetime | None = None,
     composite: bool = False,
 ) -> DataFrame:
-    """One capture cycle: extract after the cursor, stage, publish, then record the new cursor.
-
-    The increment is written once to a staging table, so the published rows
-    and the new cursor come from the same snapshot: a row committed while
-    the cycle runs waits for the next one instead of being skipped. The
-    ledger row is appended only after the topic write succeeded; a crash in
-    between republishes the increment on the next run, and downstream
-    deduplication by key keeps one copy. An empty increment publishes
-    nothing and appends no ledger row.
+    """One capture cycle: extract after the cursor, stage, send, then record the new cursor.
+
+    ``send`` writes the messages to their target (``sources.topics``:
+    ``kafka_target`` or ``file_target``), oldest first within each topic
+    partition. The increment is written once to a staging table, so the sent
+    rows and the new cursor come from the same snapshot: a row committed
+    while the cycle runs waits for the next one instead of being skipped.
+    The ledger row is appended only after sending succeeded. If it fails,
+    the next run sends the whole increment again, and exactly-once ingest
+    keeps one copy. An empty increment sends nothing and appends no ledger
+    row. Returns the sent rows with their ``position``, from 1 by time and key.
 
     By default the cursor is the strict timestamp ``created_at > cursor``:
     a row that ties with the cursor but commits after the poll is never
@@ -190,18 +191,28 @@ def publish_increment(
     top = staged.agg(
         F.max(F.struct("created_at", "order_id")).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
+    sent = with_position(staged, [F.col("created_at").asc(), F.col("order_id").asc()], known_rows=top["n"])
     if top["n"] == 0:
-        return staged
-    messages = staged.select(encode_json(*ORDER_FIELDS).alias("value"), F.col("created_at").alias("seq"))
-    file_topic_publish(messages, topic_path, topic, partitions, started, known_rows=top["n"])
+        return sent
+    send(sent.select("position", encode_json(*ORDER_FIELDS).alias("value")))
     hi_ts, hi_key = top["hi"]["created_at"], top["hi"]["order_id"]
     ledger.append(run_id, started, cursor, hi_ts, "ok", cursor_key=hi_key if composite else None)
-    return staged
+    return sent
 
 
-def capture_increment(spark: SparkSession, root: str) -> DataFrame:
-    """Run one capture cycle on the source against the recorded ledger; returns the published rows."""
+def _capture_recorded(spark: SparkSession, root: str, send: Send | None) -> DataFrame:
+    """One capture cycle on the folder's source and ledger; new ledger rows go to a ledger of their own."""
     source, ledger_rows = load(spark, root, "source_orders", "capture_runs")
     work = run_dir(spark, "capture")
     ledger = CursorLedger(spark, f"{work}/ledger", history=ledger_rows)
-    return publish_increment(source, ledger, f"{work}/topic", f"{work}/stage")
+    return publish_increment(source, ledger, send or file_target(f"{work}/topic"), f"{work}/stage")
+
+
+def capture_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Run one capture cycle on the source against the recorded ledger; returns the published rows."""
+    return _capture_recorded(spark, root, None).select(*ORDER_FIELDS)
+
+
+def publish_increment_to_broker(spark: SparkSession, root: str, target: Send | None = None) -> DataFrame:
+    """Send the pending source rows to ``target`` (by default a folder of message files); returns the messages sent."""
+    return _capture_recorded(spark, root, target).select("position", "order_id", encode_json(*ORDER_FIELDS).alias("value"))

@@ -8,27 +8,57 @@ file form also lets tests and backfills run without a broker.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inflow.functions.messages import encode_json
-from inflow.operators.sequence import with_position
 from inflow.schemas import ENVELOPE_SCHEMA, ORDER_FIELDS
 
 
-def kafka_publish(messages: DataFrame, brokers: str, topic: str) -> None:
-    """Batch-write ``value`` (and ``key`` when present) rows to a Kafka topic."""
-    cols = [c for c in ("key", "value", "partition") if c in messages.columns]
-    (
-        messages.select(*cols)
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("topic", topic)
-        .save()
-    )
+#: Sends messages (``position`` long, ``value`` text) to a topic; raises when not all of them got there.
+Send = Callable[[DataFrame], None]
+
+
+def in_topic_order(messages: DataFrame, partitions: int) -> DataFrame:
+    """Messages dealt evenly to topic partitions, each partition in one task and in ascending position."""
+    dealt = messages.withColumn("partition", F.pmod(F.col("position") - 1, F.lit(partitions)).cast("int"))
+    return dealt.repartition("partition").sortWithinPartitions("partition", "position")
+
+
+def kafka_target(brokers: str, topic: str, partitions: int = 8, options: dict[str, str] | None = None) -> Send:
+    """A broker's topic with ``partitions`` partitions; ``options`` go to Spark's Kafka writer.
+
+    The write returns once the broker has every message. A task that is
+    retried may send its messages again; exactly-once ingest keeps one copy.
+    """
+
+    def send(messages: DataFrame) -> None:
+        writer = in_topic_order(messages, partitions).select("value", "partition").write.format("kafka")
+        writer.options(**(options or {})).option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+
+    return send
+
+
+def file_target(path: str, topic: str = "orders", partitions: int = 8) -> Send:
+    """A folder of Parquet files with the Kafka columns, which streams read like a topic.
+
+    Files have no broker offsets: ``offset`` is the message's position among those sent with it.
+    """
+
+    def send(messages: DataFrame) -> None:
+        in_topic_order(messages, partitions).select(
+            F.lit(None).cast("binary").alias("key"),
+            F.col("value").cast("binary").alias("value"),
+            F.lit(topic).alias("topic"),
+            "partition",
+            F.col("position").cast("long").alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(path)
+
+    return send
 
 
 def kafka_stream(spark: SparkSession, brokers: str, topic: str, starting: str = "earliest", max_offsets: int | None = None) -> DataFrame:
@@ -92,67 +122,3 @@ def keyed_messages(source: DataFrame, partitions: int = 8) -> DataFrame:
         encode_json(*ORDER_FIELDS).alias("value"),
         F.pmod(F.hash(key), F.lit(partitions)).cast("int").alias("partition"),
     )
-
-
-def _end_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Per partition, the next free offset of a file-backed topic, from its end-offset log."""
-    try:
-        log = spark.read.schema("partition int, end_offset long").parquet(f"{path}/_end_offsets")
-        return log.groupBy("partition").agg(F.max("end_offset").alias("_end"))
-    except AnalysisException:  # a new topic has no log yet
-        return spark.createDataFrame([], "partition int, _end long")
-
-
-def file_topic_publish(
-    messages: DataFrame,
-    path: str,
-    topic: str,
-    partitions: int = 8,
-    now: dt.datetime | None = None,
-    known_rows: int | None = None,
-) -> DataFrame:
-    """Append messages to a file-backed topic, assigning partitions and offsets.
-
-    Unkeyed messages are spread over partitions by a hash of their value;
-    keyed ones by their key. Offsets continue after each partition's end;
-    order within a partition follows ``seq`` when given, else the value.
-    The next free offset of every partition is kept in a small log under
-    ``_end_offsets`` (ignored by readers of the topic), so a publish never
-    scans the topic's history. Returns the written envelope rows.
-    """
-    spark = messages.sparkSession
-    now = now or dt.datetime.now(dt.timezone.utc)
-    has_key = "key" in messages.columns
-    key = F.col("key") if has_key else F.lit(None).cast("binary")
-    if "partition" in messages.columns:
-        part = F.col("partition")
-    elif has_key:
-        part = F.pmod(F.hash(F.col("key")), F.lit(partitions))
-    else:
-        part = F.pmod(F.hash(F.col("value")), F.lit(partitions))
-    seq = F.col("seq") if "seq" in messages.columns else F.col("value")
-    staged = messages.select(
-        key.alias("key"), F.col("value").cast("binary").alias("value"), part.cast("int").alias("partition"), seq.alias("_seq")
-    )
-    order = [F.col("partition").asc(), F.col("_seq").asc(), F.col("value").asc()]
-    ranked = with_position(staged, order, "_pos", known_rows=known_rows)
-    # One row per topic partition: the first position of the batch in it.
-    firsts = ranked.groupBy("partition").agg(F.min("_pos").alias("_first"))
-    # The current ends (one value per partition) are fixed as literals, so the
-    # returned rows do not change when the end-offset log grows.
-    ends = {r["partition"]: r["_end"] for r in _end_offsets(spark, path).collect()}
-    pairs = [F.lit(x) for p, e in sorted(ends.items()) for x in (p, e)]
-    end = F.element_at(F.create_map(*pairs), F.col("partition")) if pairs else F.lit(None)
-    envelope = ranked.join(F.broadcast(firsts), "partition").select(
-        "key",
-        "value",
-        F.lit(topic).alias("topic"),
-        "partition",
-        (F.coalesce(end, F.lit(0)).cast("long") + F.col("_pos") - F.col("_first")).alias("offset"),
-        F.lit(now).alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    envelope.write.mode("append").parquet(path)
-    new_ends = envelope.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    new_ends.coalesce(1).write.mode("append").parquet(f"{path}/_end_offsets")
-    return envelope

@@ -18,7 +18,7 @@ from inflow.plans import capture_jobs
 from inflow.schemas import ORDER_FIELDS, SOURCE_SCHEMA
 from inflow.sources.jdbc import jdbc_append, jdbc_scan
 from inflow.sources.ledger import CursorLedger
-from inflow.sources.topics import file_topic_read, file_topic_stream
+from inflow.sources.topics import file_target, file_topic_read, file_topic_stream
 from inflow.streaming import ingest
 
 COLUMN_TYPES = "customer_name VARCHAR(255), restaurant_name VARCHAR(255), item VARCHAR(255), order_status VARCHAR(50)"
@@ -35,6 +35,7 @@ class Scenario:
         self.topic, self.lake, self.cp = f"{tmp}/topic", f"{tmp}/lake", f"{tmp}/cp"
         self.stage = f"{tmp}/stage"
         self.ledger = CursorLedger(spark, f"{tmp}/ledger")
+        self.send = file_target(self.topic)
 
     def insert(self, amounts, times, statuses=None):
         rows = [
@@ -50,7 +51,7 @@ class Scenario:
         return jdbc_scan(self.spark, self.url, self.table, PROPS, partitions=3)
 
     def poll(self, now):
-        return capture_jobs.publish_increment(self.source(), self.ledger, self.topic, self.stage, now=now)
+        return capture_jobs.publish_increment(self.source(), self.ledger, self.send, self.stage, now=now)
 
     def consume(self):
         q = ingest.start_ingest(file_topic_stream(self.spark, self.topic), self.lake, self.cp, available_now=True)
@@ -140,19 +141,18 @@ def test_crash_before_cursor_save_is_deduplicated_downstream(scenario, monkeypat
     assert stored.count() == 3 and stored.select("order_id").distinct().count() == 3
 
 
-def test_row_committed_during_a_cycle_waits_for_the_next_poll(scenario, monkeypatch):
+def test_row_committed_during_a_cycle_waits_for_the_next_poll(scenario):
     s = scenario
     s.insert([10, 20], [_t(12, 0), _t(12, 1)])
-    real = capture_jobs.file_topic_publish
+    plain = s.send
 
-    def publish_then_insert(*args, **kwargs):
-        out = real(*args, **kwargs)
+    def send_then_insert(messages):
+        plain(messages)
         s.insert([30], [_t(12, 2)])  # commits while the cycle is running
-        return out
 
-    with monkeypatch.context() as m:
-        m.setattr(capture_jobs, "file_topic_publish", publish_then_insert)
-        assert s.poll(_t(12, 3)).count() == 2
+    s.send = send_then_insert
+    assert s.poll(_t(12, 3)).count() == 2
+    s.send = plain
     assert s.ledger.cursor() == _t(12, 1)
     assert s.poll(_t(12, 4)).count() == 1
     assert _state(s.consume()) == (3, decimal.Decimal("60.00"))

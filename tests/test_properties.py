@@ -16,7 +16,7 @@ from inflow.schemas import LAKE_COLUMNS, SOURCE_SCHEMA
 from inflow.sources.jdbc import jdbc_append, jdbc_scan, quote_identifier
 from inflow.sources.lake import FORMATS, read_lake
 from inflow.sources.ledger import CursorLedger
-from inflow.sources.topics import file_topic_stream
+from inflow.sources.topics import file_target, file_topic_stream
 from inflow.streaming import ingest
 from tests import brute
 
@@ -44,7 +44,7 @@ def test_any_split_into_polls_gives_the_clean_source(spark, cuts, restarts):
     for step, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         spark.createDataFrame(rows[lo:hi], SOURCE_SCHEMA).write.mode("append").parquet(src)
         source = spark.read.schema(SOURCE_SCHEMA).parquet(src)
-        capture_jobs.publish_increment(source, ledger, topic, f"{work}/stage-{step}", composite=True)
+        capture_jobs.publish_increment(source, ledger, file_target(topic), f"{work}/stage-{step}", composite=True)
         if restarts[step % len(restarts)]:
             q = ingest.start_ingest(file_topic_stream(spark, topic), lake, cp, available_now=True)
             q.awaitTermination()
@@ -64,7 +64,7 @@ def test_strict_cursor_loses_a_tie_that_commits_later(spark):
     published = []
     for step, part in enumerate((rows[:6], rows[6:])):
         spark.createDataFrame(part, SOURCE_SCHEMA).write.mode("append").parquet(src)
-        out = capture_jobs.publish_increment(spark.read.schema(SOURCE_SCHEMA).parquet(src), ledger, topic, f"{work}/stage-{step}")
+        out = capture_jobs.publish_increment(spark.read.schema(SOURCE_SCHEMA).parquet(src), ledger, file_target(topic), f"{work}/stage-{step}")
         published += [r["order_id"] for r in out.collect()]
     assert sorted(published) == [1, 2, 3, 4, 5, 6]
 

@@ -3,13 +3,14 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from inflow.functions.messages import encode_json
 from inflow.operators.cleaning import first_per_key, ingest_rows
 from inflow.operators.reports import duplicate_keys
 from inflow.schemas import ORDER_FIELDS, SOURCE_SCHEMA
-from inflow.sources.topics import file_topic_publish, file_topic_read, file_topic_stream
+from inflow.sources.topics import file_target, file_topic_read, file_topic_stream
 from inflow.streaming import ingest
 
 
@@ -22,14 +23,14 @@ def _messages(spark, n=3000):
         rows.append((key, f"c{key}", "r", "i", 1 + i % 7, f"S{i % 5}", base + dt.timedelta(minutes=i)))
     src = spark.createDataFrame(rows, "order_id long, customer_name string, restaurant_name string, item string, amount int, order_status string, created_at timestamp")
     src = src.withColumn("amount", F.col("amount").cast("decimal(10,2)")).select(*[F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMA.fields])
-    return src.select(encode_json(*ORDER_FIELDS).alias("value"), F.col("created_at").alias("seq")), rows
+    return src.select(encode_json(*ORDER_FIELDS).alias("value"), F.row_number().over(Window.orderBy("created_at")).alias("position")), rows
 
 
 def test_hot_key_keeps_earliest_copy(spark):
     messages, rows = _messages(spark)
     work = tempfile.mkdtemp(prefix="inflow-test-")
     topic = f"{work}/topic"
-    file_topic_publish(messages.repartition(6), topic, "orders", partitions=4)
+    file_target(topic, partitions=4)(messages.repartition(6))
     envelope = file_topic_read(spark, topic)
     hot = envelope.where(F.col("value").cast("string").contains('"order_id":1,')).count()
     assert hot == len(rows) // 3
@@ -46,7 +47,7 @@ def test_hot_key_keeps_earliest_copy(spark):
 def test_hot_key_is_combined_map_side(spark):
     messages, _ = _messages(spark)
     work = tempfile.mkdtemp(prefix="inflow-test-")
-    file_topic_publish(messages, f"{work}/topic", "orders")
+    file_target(f"{work}/topic")(messages)
     rows = ingest_rows(file_topic_read(spark, f"{work}/topic"), keep=("timestamp", "partition", "offset"))
     for df in (first_per_key(rows, "order_id", ["timestamp", "partition", "offset"]), duplicate_keys(rows)):
         plan = df._jdf.queryExecution().executedPlan().toString()

@@ -10,7 +10,7 @@ import pytest
 from inflow.plans import capture_jobs, stage_audits
 from inflow.sources.ledger import CursorLedger
 from inflow.sources.tables import read_table
-from inflow.sources.topics import file_topic_read
+from inflow.sources.topics import file_target, file_topic_read
 from tests import brute
 from tests import reference_decoder as R
 
@@ -188,7 +188,7 @@ def test_capture_cycle_on_the_recorded_ledger(spark, folder, tables):
     work = tempfile.mkdtemp(prefix="inflow-test-")
     ledger = CursorLedger(spark, f"{work}/ledger", history=read_table(spark, folder, "capture_runs"))
     cursor = brute.cursor(tables["capture_runs"])
-    out = capture_jobs.publish_increment(read_table(spark, folder, "source_orders"), ledger, f"{work}/topic", f"{work}/stage")
+    out = capture_jobs.publish_increment(read_table(spark, folder, "source_orders"), ledger, file_target(f"{work}/topic"), f"{work}/stage")
     want = {r["order_id"]: r for r in tables["source_orders"] if r["created_at"] is not None and r["created_at"] > cursor}
     assert sorted(r["order_id"] for r in out.collect()) == sorted(want)
     messages = file_topic_read(spark, f"{work}/topic").collect()
@@ -196,10 +196,8 @@ def test_capture_cycle_on_the_recorded_ledger(spark, folder, tables):
     for m in messages:
         d = R.decode(m["value"])
         assert {f: d[f] for f in R.FIELDS} == {f: want[d["order_id"]][f] for f in R.FIELDS}
-    per_part = collections.defaultdict(list)
-    for m in messages:
-        per_part[m["partition"]].append(m["offset"])
-    assert all(sorted(v) == list(range(len(v))) for v in per_part.values())
+    oldest_first = sorted(want.values(), key=lambda r: (r["created_at"], r["order_id"]))
+    assert [R.decode(m["value"])["order_id"] for m in sorted(messages, key=lambda m: m["offset"])] == [r["order_id"] for r in oldest_first]
     runs = ledger.runs().collect()
     assert len(runs) == len(tables["capture_runs"]) + 1
     new = max(runs, key=lambda r: r["run_id"])
