@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inflow.functions.dates import EPOCH
@@ -170,14 +170,14 @@ def default_timestamp(
 
 
 
-# Runs that published what they read; a read_failed run published nothing.
-PUBLISHING_STATUSES = ("ok", "save_failed", "replay")
+# Status of runs that published nothing; all others published what they read.
+READ_FAILED = "read_failed"
 
 _MINUTE_US = 60_000_000
 
 
-def replay_runs(ledger: DataFrame, source: DataFrame, published_keys: DataFrame) -> DataFrame:
-    """Replay each capture run against the source: the rows its range covers and whether each reached the topic.
+def covered_rows(ledger: DataFrame, source: DataFrame) -> DataFrame:
+    """The source rows that each capture run's range covers: run_id, status, started_at, order_id, created_at.
 
     A run read the rows with cursor_from < created_at <= its end: cursor_to,
     or for a run that saved no cursor, the time it started (it cannot have
@@ -192,10 +192,10 @@ def replay_runs(ledger: DataFrame, source: DataFrame, published_keys: DataFrame)
     if first is None:
         return source.limit(0).select(
             F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("string").alias("status"),
-            "order_id", "created_at", F.lit(None).cast("boolean").alias("published"),
+            F.lit(None).cast("timestamp").alias("started_at"), "order_id", "created_at",
         )
-    runs = ledger.where(F.col("status").isin(*PUBLISHING_STATUSES)).select(
-        "run_id", "status", "cursor_from", F.coalesce("cursor_to", "started_at").alias("range_end")
+    runs = ledger.where(F.col("status") != READ_FAILED).select(
+        "run_id", "status", "started_at", "cursor_from", F.coalesce("cursor_to", "started_at").alias("range_end")
     )
     lo = F.greatest(F.unix_micros("cursor_from"), F.unix_micros(F.lit(first)) - 1)
     buckets = F.sequence(F.floor(lo / F.lit(_MINUTE_US)), F.floor(F.unix_micros("range_end") / F.lit(_MINUTE_US)))
@@ -203,15 +203,38 @@ def replay_runs(ledger: DataFrame, source: DataFrame, published_keys: DataFrame)
     rows = source.where(F.col("created_at").isNotNull()).select(
         "order_id", "created_at", F.floor(F.unix_micros("created_at") / F.lit(_MINUTE_US)).alias("_minute")
     )
-    covered = spans.join(rows, "_minute").where(
-        (F.col("created_at") > F.col("cursor_from")) & (F.col("created_at") <= F.col("range_end"))
-    )
+    inside = (F.col("created_at") > F.col("cursor_from")) & (F.col("created_at") <= F.col("range_end"))
+    return spans.join(rows, "_minute").where(inside).select("run_id", "status", "started_at", "order_id", "created_at")
+
+
+def replay_runs(ledger: DataFrame, source: DataFrame, published_keys: DataFrame) -> DataFrame:
+    """The rows that each capture run covers and whether each row ever reached the topic."""
+    covered = covered_rows(ledger, source)
     keys = published_keys.select("order_id", F.lit(True).alias("_pub"))
     return covered.join(keys, "order_id", "left").select(
         "run_id", "status", "order_id", "created_at", F.coalesce("_pub", F.lit(False)).alias("published")
     )
 
 
+def published_by_run(covered: DataFrame, messages: DataFrame) -> DataFrame:
+    """``covered`` (see ``covered_rows``) with ``published``: whether a message of the row belongs to that run.
+
+    A message (order_id, timestamp) belongs to the latest run that covers its
+    row and began no later than the message. Runs and messages of an order
+    are put in one order of time; the greatest run number so far is then the
+    run of each message, so no message is compared with every run.
+    """
+    runs = covered.select("order_id", F.col("started_at").alias("at"), "run_id")
+    # Messages of one order at one time belong to one run.
+    sent = messages.groupBy("order_id", F.col("timestamp").alias("at")).agg(F.lit(None).cast("long").alias("run_id"))
+    so_far = Window.partitionBy("order_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    owners = runs.unionByName(sent).withColumn("_run", F.max("run_id").over(so_far)).where(F.col("run_id").isNull() & F.col("_run").isNotNull())
+    hits = owners.select("order_id", F.col("_run").alias("run_id"), F.lit(True).alias("_hit")).distinct()
+    return covered.join(hits, ["run_id", "order_id"], "left").select(
+        "run_id", "status", "order_id", "created_at", F.coalesce("_hit", F.lit(False)).alias("published")
+    )
+
+
 def run_summary(ledger: DataFrame, covered: DataFrame) -> DataFrame:
     """Per capture run: the source rows its range covered, how many reached the topic, how many it skipped.
 

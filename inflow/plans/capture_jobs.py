@@ -127,6 +127,14 @@ def ledger_replay_audit(spark: SparkSession, root: str) -> DataFrame:
     return capture.replay_runs(ledger, source, _published_keys(envelope))
 
 
+def ledger_replay_audit_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture run and source row in its range: whether that very run published the row or skipped it."""
+    ledger, source, envelope = load(spark, root, "capture_runs", "source_orders", "topic_messages")
+    decoded = decode_messages(envelope, keep=("timestamp",), fields=("order_id",)).where(F.col("order_id").isNotNull())
+    messages = decoded.select(F.col("order_id").cast("long").alias("order_id"), "timestamp")
+    return capture.published_by_run(capture.covered_rows(ledger, source), messages)
+
+
 def capture_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per capture run: source rows its cursor range covered, published and skipped."""
     ledger, source, envelope = load(spark, root, "capture_runs", "source_orders", "topic_messages")

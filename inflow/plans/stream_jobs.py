@@ -9,15 +9,23 @@ against a broker subscription.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inflow.operators.audits import committed_positions
+from inflow.plans.capture_jobs import publish_increment
+from inflow.schemas import ENVELOPE_SCHEMA
 from inflow.session import pin_utc, run_dir
-from inflow.sources.lake import read_lake
+from inflow.sources.lake import if_written, read_lake
+from inflow.sources.ledger import CursorLedger
 from inflow.sources.tables import read_table, table_glob
-from inflow.sources.topics import file_topic_stream
+from inflow.sources.topics import file_target, file_topic_stream
 from inflow.streaming import ingest
+from inflow.streaming.sales import read_sales, start_restaurant_sales
 
 
 def _topic(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -89,3 +97,42 @@ def dedup_within_watermark(spark: SparkSession, root: str, delay: str = "1 day")
     q = ingest.start_watermark_dedup(_topic(spark, root), lake, f"{work}/checkpoint", delay=delay, available_now=True)
     q.awaitTermination()
     return read_lake(spark, lake)
+
+
+def live_restaurant_sales(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Running order counts and sales per restaurant and hour, each order counted once, over the whole topic."""
+    work = run_dir(spark, "sales")
+    topic = _topic(spark, root, max_files_per_batch)
+    start_restaurant_sales(topic, f"{work}/lake", f"{work}/totals", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return read_sales(spark, f"{work}/totals")
+
+
+#: When the later loads of the walkthrough begin.
+CUTS = (dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 16, tzinfo=dt.timezone.utc))
+
+
+def capture_cycle_scenario(spark: SparkSession, root: str, cuts: Sequence[dt.datetime] = CUTS) -> DataFrame:
+    """Load the source in steps and run capture and stream after each: counts, cursor and sums per step.
+
+    Everything starts empty. The first step inserts the rows before the first
+    cut and those without a time, each cut starts another, and the last
+    inserts nothing. The stream stops after every step and resumes from its
+    checkpoint.
+    """
+    pin_utc(spark)
+    table, work = read_table(spark, root, "source_orders"), run_dir(spark, "scenario")
+    ledger, steps = CursorLedger(spark, f"{work}/ledger"), []
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(f"{work}/topic")
+    time, bounds = F.col("created_at"), [F.lit(c) for c in cuts]
+    loads = [time.isNull() | (time < bounds[0]) if bounds else F.lit(True)]
+    loads += [(time >= low) & (time < high) for low, high in zip(bounds, bounds[1:])] + [time >= low for low in bounds[-1:]]
+    for step, load in enumerate([*loads, F.lit(False)], 1):
+        table.where(load).write.mode("append").parquet(f"{work}/source")
+        source = spark.read.schema(table.schema).parquet(f"{work}/source")
+        published = publish_increment(source, ledger, file_target(f"{work}/topic"), f"{work}/stage-{step}").count()
+        topic = file_topic_stream(spark, f"{work}/topic")
+        ingest.start_ingest(topic, f"{work}/lake", f"{work}/checkpoint", available_now=True).awaitTermination()
+        lake = if_written(lambda: read_lake(spark, f"{work}/lake"))
+        rows, total = (0, None) if lake is None else lake.agg(F.count(F.lit(1)), F.sum("amount")).first()
+        steps.append((step, source.count(), published, ledger.cursor(), rows, total or decimal.Decimal(0)))
+    return spark.createDataFrame(steps, "step int, source_rows long, published long, cursor timestamp, lake_rows long, lake_sum decimal(20,2)")

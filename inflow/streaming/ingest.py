@@ -252,6 +252,18 @@ def unseen_or_earlier(firsts: DataFrame, index: KeyIndex, stream: str, batch_id:
     return firsts.join(known, "order_id", "left").where(F.col("stored").isNull() | replaceable)
 
 
+def _lake_changes(fresh: DataFrame, lake: DataFrame) -> DataFrame:
+    """The rows a batch adds to the lake (``change`` 1) and those they replace (-1)."""
+    added = fresh.select(*LAKE_COLUMNS, F.lit(1).alias("change"))
+    replaced = fresh.where(F.col("stored").isNotNull()).select("order_id", "stored.stream", "stored.batch_id")
+    found = replaced.agg(F.count(F.lit(1)), F.min("order_id"), F.max("order_id")).first()
+    if not found[0]:
+        return added
+    near = lake.where(F.col("order_id").between(found[1], found[2]))
+    gone = near.join(replaced, ["order_id", "stream", "batch_id"], "left_semi")
+    return added.unionByName(gone.select(*LAKE_COLUMNS, F.lit(-1).alias("change")))
+
+
 def start_exactly_once(
     messages: DataFrame,
     lake: str,
@@ -259,6 +271,7 @@ def start_exactly_once(
     interval: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     buckets: int = BUCKETS,
+    on_change: Callable[[DataFrame, str, int], None] | None = None,
 ) -> StreamingQuery:
     """Ingest that stores one row per order key despite republished and repeated messages.
 
@@ -272,6 +285,10 @@ def start_exactly_once(
     it; ``read_batched_lake`` leaves the replaced row out. State never grows
     in memory and late rows are kept. One such stream writes to a lake at a
     time. A lake without an index gets one first.
+
+    ``on_change`` gets every batch's changes to the lake (rows with ``change``
+    1, replaced ones with -1), the stream's id and the batch id. A batch that
+    is redone hands on the same changes again.
     """
     spark = messages.sparkSession
 
@@ -285,6 +302,8 @@ def start_exactly_once(
             replaces = {"replaces_stream": F.col("stored.stream"), "replaces_batch": F.col("stored.batch_id")}
             write_batch(fresh.withColumns(replaces), lake, stream, batch_id)
             index.add(fresh, stream, batch_id)
+            if on_change is not None:
+                on_change(_lake_changes(fresh, read_batched_lake_with_batch(spark, lake)), stream, batch_id)
         finally:
             fresh.unpersist()
             firsts.unpersist()

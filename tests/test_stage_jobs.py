@@ -165,6 +165,26 @@ def test_ledger_replay_audit(spark, folder, tables):
     assert got == want
 
 
+def test_published_by_the_run_itself(spark, folder, tables):
+    """A plain loop over runs and messages."""
+    source = {r["order_id"]: r["created_at"] for r in tables["source_orders"]}
+    runs = [r for r in tables["capture_runs"] if r["status"] != "read_failed"]
+
+    def covers(run, key):
+        end = run["cursor_to"] if run["cursor_to"] is not None else run["started_at"]
+        return source.get(key) is not None and run["cursor_from"] < source[key] <= end
+
+    owned = set()
+    for m in tables["topic_messages"]:
+        key = R.decode(m["value"])["order_id"]
+        owners = [r["run_id"] for r in runs if covers(r, key) and r["started_at"] <= m["timestamp"]]
+        if owners:
+            owned.add((max(owners), key))
+    want = {(r["run_id"], r["status"], key, source[key], (r["run_id"], key) in owned) for r in runs for key in source if covers(r, key)}
+    got = [tuple(r) for r in capture_jobs.ledger_replay_audit_columns(spark, folder).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
 def test_capture_run_summary(spark, folder, tables):
     tkeys = brute.topic_keys(tables["topic_messages"])
     want = {}
