@@ -15,7 +15,8 @@ from inflow.plans._io import load
 from inflow.schemas import LAKE_COLUMNS, ORDER_FIELDS, SOURCE_SCHEMA
 from inflow.session import run_dir
 from inflow.sources.key_index import BUCKETS, KeyIndex
-from inflow.sources.lake import if_written, lake_file_counts, publish_version, read_lake, write_lake
+from inflow.sources.lake import if_written, lake_file_counts, read_lake, write_lake
+from inflow.sources.versions import VersionedLake
 
 APPEND_NEW_ORDERS_SQL = """
 SELECT CAST((SELECT max(order_id) FROM source_orders)
@@ -85,19 +86,33 @@ WHERE rn = 1
 """
 
 
-def dedup_lake(spark: SparkSession, root: str, table: str = "lake_orders_dedup", lake: str | None = None) -> DataFrame:
+def with_settled(stored: DataFrame, lake: VersionedLake) -> tuple[DataFrame, dict[str, int]]:
+    """Stored rows with their files and the finished batches that a stream appended, and which batches those are.
+
+    Batches of earlier rewrites are among them: these jobs start from the stored table each time.
+    """
+    new, taken = lake.settled_batches(since_version=False)
+    return (stored if new is None else stored.unionByName(new)), taken
+
+
+def dedup_lake(
+    spark: SparkSession, root: str, table: str = "lake_orders_dedup", lake: str | None = None, appended: str | None = None
+) -> DataFrame:
     """Rewrite the lake with one row per key (the first copy that arrived) and swap it in.
 
     The first copy is a per-key minimum over (file_time, file_path, then the
     row's values, NULLs first), aggregated partially before the shuffle. The
     new version is written to its own folder and published by replacing a view,
-    so readers see the old lake or the new one.
+    so readers see the old lake or the new one. Batches that a stream writes to
+    the folder ``appended`` meanwhile stay visible.
     """
     (stored,) = load(spark, root, "lake_orders")
+    published = VersionedLake(spark, table, appended)
+    stored, taken = with_settled(stored, published)
     best = first_per_key(stored, "order_id", DEDUP_ORDER, ["date"])
     path = lake or f"{run_dir(spark, 'dedup')}/lake"
     write_lake(best, path, mode="overwrite")
-    return publish_version(spark, table, path).select(*LAKE_COLUMNS)
+    return published.publish(path, taken)
 
 
 # The compacted lake holds exactly the stored rows (new_files is checked separately).
@@ -112,6 +127,7 @@ def lake_compaction(
     max_rows_per_file: int = 1_000_000,
     table: str = "lake_orders_compacted",
     lake: str | None = None,
+    appended: str | None = None,
 ) -> DataFrame:
     """Rewrite each date's files into at most ceil(rows / max_rows_per_file) files and swap them in.
 
@@ -120,10 +136,13 @@ def lake_compaction(
     task, so a date holding most of the lake is still spread over many
     tasks. The compacted version goes to a new folder that the catalog
     table then points to: readers never see old and new files together, and
-    the source files, which a running stream may still append next to, are
-    left as they are.
+    the source files are left as they are. Finished batches of a stream that
+    writes to the folder ``appended`` are compacted too; newer ones stay
+    visible in the published table.
     """
     (stored,) = load(spark, root, "lake_orders")
+    published = VersionedLake(spark, table, appended)
+    stored, taken = with_settled(stored, published)
     rows = stored.select(*LAKE_COLUMNS)
     total = rows.count()
     ranked = with_position(rows, [F.col("date").asc_nulls_first(), F.col("order_id").asc()], "_pos", known_rows=total)
@@ -136,7 +155,7 @@ def lake_compaction(
     # A task may hold several slots; maxRecordsPerFile keeps every file within the limit.
     spread = slotted.repartition(int(min(slots, MAX_WRITE_TASKS)), "date", "_slot").select(*LAKE_COLUMNS)
     write_lake(spread, path, mode="overwrite", max_records_per_file=max_rows_per_file)
-    publish_version(spark, table, path)
+    published.publish(path, taken)
     written = read_lake(spark, path)
     files = lake_file_counts(spark, path)
     joined = written.join(F.broadcast(files), written["date"].eqNullSafe(files["_date"]), "left")

@@ -1,4 +1,4 @@
-"""The date-partitioned lake: lossless writes in four formats, pruned reads, version swaps.
+"""The date-partitioned lake: lossless writes in four formats, pruned reads.
 
 A lake is a folder of ``date=YYYY-MM-DD`` directories (``__HIVE_DEFAULT_PARTITION__``
 for rows without a date). Text formats are written with options that keep
@@ -9,8 +9,6 @@ distinct from empty text, and quoted multi-line values.
 from __future__ import annotations
 
 import datetime as dt
-import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -99,9 +97,6 @@ def lake_file_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return files.groupBy(F.col("date").alias("_date")).agg(F.count_distinct("file_path").alias("new_files"))
 
 
-_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
 def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The result of ``read``, or None when its folder does not exist yet; other errors are raised."""
     try:
@@ -110,20 +105,3 @@ def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-
-
-def publish_version(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Publish a freshly written lake version under a name, in one catalog operation.
-
-    Each version is a table of its own; the name is a view that is replaced
-    once the version's partitions are known. Readers see the old version or
-    the new one, never a mix, and old files stay for readers already running.
-    """
-    if not _TABLE_NAME.match(table):
-        raise ValueError(f"invalid table name {table!r}")
-    version, location = f"{table}_{uuid.uuid4().hex[:12]}", path.replace("'", "\\'")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE `{version}` ({columns}) USING {fmt} PARTITIONED BY (`date`) LOCATION '{location}'")
-    spark.sql(f"MSCK REPAIR TABLE `{version}`")
-    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT {', '.join(f'`{c}`' for c in LAKE_COLUMNS)} FROM `{version}`")
-    return spark.table(table)
