@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inflow.functions.dates import utc_date
-from inflow.functions.messages import decode_json, payload_text, read_amount
-from inflow.schemas import LAKE_COLUMNS
+from inflow.functions.messages import END, OBJECT, decode_json, payload_text, read_amount, read_text, read_time
+from inflow.schemas import LAKE_COLUMNS, ORDER_FIELDS, TEXT_FIELDS
 
 
 def decode_messages(
@@ -32,8 +32,19 @@ def decode_messages(
 
 def typed_fields(texts: DataFrame, keep: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
     """``keep`` and the typed fields of the message in ``_text``, parsed once per row."""
-    parsed = texts.select(*keep, F.inline(F.array(decode_json(F.col("_text"), fields))))
-    return parsed.withColumn("amount", read_amount(F.col("amount"))) if fields is None or "amount" in fields else parsed
+    parsed = texts.select(*keep, F.col("_text").alias("_message"), F.inline(F.array(decode_json(F.col("_text"), fields))))
+    message, typed = F.col("_message"), []
+    parsed = parsed.select(*keep, message, F.when(F.col(f"`{END}`") == 1, F.col(OBJECT)).alias("_fields")).select(*keep, message, "_fields.*")
+    for name in ORDER_FIELDS if fields is None else [f for f in ORDER_FIELDS if f in fields]:
+        if name == "amount":
+            typed.append(read_amount(F.col(name)).alias(name))
+        elif name == "created_at":
+            typed.append(read_time(F.col(name), message).alias(name))
+        elif name in TEXT_FIELDS:
+            typed.append(read_text(F.col(name), message, name).alias(name))
+        else:
+            typed.append(F.col(name))
+    return parsed.select(*keep, *typed)
 
 
 def drop_null_key(df: DataFrame, key: str = "order_id") -> DataFrame:

@@ -51,8 +51,8 @@ def _amount(v):
 def _created(v):
     if isinstance(v, bool) or v is None:
         return None
-    if isinstance(v, int):
-        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v)
+    if isinstance(v, (int, decimal.Decimal)):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(v * 1_000_000))
     if not isinstance(v, str):
         return None
     m = ISO.match(v)

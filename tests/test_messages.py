@@ -44,6 +44,17 @@ PAYLOADS = [
     b'{"order_id":26,"amount":true}',
     b'{"order_id":27,"amount":1.2e1}',
     b'{"order_id":28,"amount":99999999.994}',
+    b'{"order_id":1,"amount":2},"b":2}',
+    b'{"order_id":1,"amount":2}],"b":[{"c":1}',
+    b'{"order_id":29,"amount":1,"created_at":"12:30:00"}',
+    b'{"order_id":30,"amount":1,"created_at":"2026"}',
+    b'{"order_id":31,"amount":1,"created_at":"2026-03-01"}',
+    b'{"order_id":32,"amount":1,"created_at":1772000000.5}',
+    b'{"order_id":33,"amount":1,"created_at":"1772000000"}',
+    b'{"order_id":34,"amount":1,"created_at":"2026-02-30T10:00:00Z"}',
+    b'{"order_id":35,"amount":1,"created_at":true}',
+    b'{"order_id":36,"amount":1,"customer_name":true,"item":{"a":1},"restaurant_name":[1],"order_status":1.50}',
+    b'{"order_id":37,"amount":1,"customer_name":"true","item":"{VIP} tea","restaurant_name":"[1]","order_status":"1.50"}',
 ]
 
 
