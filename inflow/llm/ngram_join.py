@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ from inflow.llm.shingles import shingle_set
 WIDTH, SIMILARITY = 5, 75
 #: The count table has 2 ** CELL_BITS cells, sent in parts of PART_CELLS.
 CELL_BITS, PART_CELLS = 21, 1 << 15
+#: The table that tells which texts have to be read again has 2 ** WANTED_BITS bits.
+WANTED_BITS = 27
 #: Most nodes of a cluster that are multiplied with each other at once, and columns per step.
 BLOCK_NODES, BLOCK_COLUMNS = 1_500, 4_096
 #: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
@@ -48,8 +52,14 @@ def _node(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+@lru_cache(maxsize=1)
+def _met(attempt: int) -> set[int]:
+    """What one task attempt has sent on already, so that copies within a task cost nothing later."""
+    return set()
+
+
 def _sizes_and_counts(docs: DataFrame, width: int) -> DataFrame:
-    """Per row its set's size and node; per task the shingle counts of its rows in parts (rows with a part)."""
+    """Per row of ``docs`` (doc_id, text, digest) its set's size and node; per task the shingle counts of its rows in parts (rows with a part)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, held = np.zeros(1 << CELL_BITS, np.uint32), [], 0
@@ -69,15 +79,15 @@ def _sizes_and_counts(docs: DataFrame, width: int) -> DataFrame:
                     count()
                     waiting, held = [], 0
             empty = pa.nulls(len(sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())], names)
         if waiting:
             count()
         parts = [(i, p.tobytes()) for i, p in enumerate(counts.reshape(-1, PART_CELLS)) if p.any()]
         empty = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays([empty, empty, empty, pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], names)
 
-    names = ["doc_id", "n_shingles", "node", "part", "counts"]
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, part int, counts binary")
+    names = ["doc_id", "digest", "n_shingles", "node", "part", "counts"]
+    return docs.mapInArrow(run, "doc_id long, digest long, n_shingles long, node long, part int, counts binary")
 
 
 def _rarity(counts: DataFrame) -> np.ndarray:
@@ -108,13 +118,15 @@ def _incidence(docs: DataFrame, levels, width: int, similarity: int) -> DataFram
 
     def rows(batch):
         grams, nodes, sizes, lengths = [], [], [], []
+        met = _met(TaskContext.get().taskAttemptId())
         for text in batch.column(0):
             found = shingle_set(text.as_py(), width)
             n = len(found)
-            if n:
+            if n and (node := _node(found)) not in met:
+                met.add(node)
                 columns = columns_of(found, levels.value)[: n + (-similarity * n // 100) + 1]
                 grams.append(columns)
-                nodes.append(_node(found))
+                nodes.append(node)
                 sizes.append(int(columns[-1]) >> 28 << 28 | min(n, (1 << 28) - 1))
                 lengths.append(len(columns))
         if grams:
@@ -123,6 +135,61 @@ def _incidence(docs: DataFrame, levels, width: int, similarity: int) -> DataFram
     return map_rows(docs.select("text"), rows, "gram long, node long, size long")
 
 
+def _repeated(incidence: DataFrame) -> DataFrame:
+    """The rows whose column holds more than one node, each once; most columns hold one and go no further.
+
+    Rows are shuffled once, sorted by column and compared with their
+    neighbours, so a column of any length streams by.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, shared = np.empty((3, 0), np.int64), False
+        for batch in batches:
+            rows = np.concatenate([last, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], 1)
+            new = np.ones(rows.shape[1], bool)
+            new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
+            rows = rows[:, new]
+            same = np.zeros(rows.shape[1] + 1, bool)
+            same[1:-1] = rows[0, 1:] == rows[0, :-1]
+            same[0] = shared
+            keep = same[:-1] | same[1:]
+            # The last row waits for its next neighbour.
+            last, shared = rows[:, -1:], bool(same[-2])
+            yield pa.RecordBatch.from_arrays([pa.array(c[:-1][keep[:-1]]) for c in rows], names)
+        if shared:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in last], names)
+
+    names = ["gram", "node", "size"]
+    return incidence.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(run, "gram long, node long, size long")
+
+
+def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(node, grams): the whole set of every node in ``wanted`` (node, digest), read from one of its texts.
+
+    A bit table of fixed size tells which texts may be wanted, so the others
+    are not shuffled. With more wanted texts than it has bits it lets all pass.
+    """
+    cell = F.pmod("digest", F.lit(1 << WANTED_BITS)) + 1  # bitmaps count from 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    table = np.zeros((1 << WANTED_BITS) // 8, np.uint8)
+    for row in bits.collect():
+        table[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    table = texts.sparkSession.sparkContext.broadcast(table)
+
+    def rows(batch):
+        digests = batch.column(1).to_numpy()
+        cells, met = digests % (1 << WANTED_BITS), _met(TaskContext.get().taskAttemptId())
+        found = []
+        for i in np.flatnonzero(table.value[cells >> 3] >> (cells & 7) & 1).tolist():
+            if (digest := int(digests[i])) not in met:
+                met.add(digest)
+                found.append((digest, shingle_set(batch.column(0)[i].as_py(), width).tobytes()))
+        yield {"digest": [d for d, _ in found], "grams": [g for _, g in found]}
+
+    read = map_rows(texts.select("text", "digest"), rows, "digest long, grams binary")
+    return read.join(wanted, "digest").groupBy("node").agg(F.first("grams").alias("grams"))
+
+
 def _prefix(n: Column, similarity: int) -> Column:
     return n - F.ceil(n * similarity / 100) + 1
 
@@ -247,22 +314,17 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WIDTH) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id that links reach)."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("digest", F.xxhash64("text"))
     first = staged(_sizes_and_counts(texts, width), "shingle-sizes")
-    sizes = first.where("part IS NULL").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
+    sizes = first.where("part IS NULL").select("doc_id", "digest", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
     levels = spark.sparkContext.broadcast(_rarity(first.where("part IS NOT NULL").select("part", "counts")))
-    every = _incidence(texts.where("doc_id IS NOT NULL"), levels, width, similarity).repartition("gram")
-    repeated = every.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("gram")
-    incidence = staged(every.join(repeated, "gram", "left_semi").distinct(), "shared-shingles")
+    texts = texts.where("doc_id IS NOT NULL")
+    incidence = staged(_repeated(_incidence(texts, levels, width, similarity)), "shared-shingles")
     clusters = staged(_merge(incidence, staged(_gather(incidence, similarity), "gathered")), "clusters")
     pairs = staged(_candidates(incidence, clusters, similarity), "candidates")
     wanted = clusters.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    ids = sizes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
-    def rows(batch):
-        yield {"node": batch.column(0), "grams": [shingle_set(t.as_py(), width).tobytes() for t in batch.column(1)]}
-
-    sets = staged(map_rows(texts.join(ids, "doc_id").select("node", "text"), rows, "node long, grams binary").dropDuplicates(["node"]), "shingle-sets")
+    sources = staged(sizes.join(wanted, "node").groupBy("node").agg(F.min("digest").alias("digest")), "wanted-texts")
+    sets = staged(_sets(texts, sources, width), "shingle-sets")
     links = _cluster_links(sets.join(clusters, "node"), similarity).unionByName(_compare(pairs, sets, similarity))
     classes = connected(links)
     named = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -70,5 +70,13 @@ def test_similar_texts_match_all_pairs(make_docs, monkeypatch, meetings):
     assert got == classes(rows)
 
 
+def test_texts_that_share_an_id_keep_their_own_links(make_docs):
+    words = [invented(60, seed) for seed in (1, 2)]
+    near = words[1].rsplit(" ", 1)[0] + " other"
+    rows = [(5, words[0]), (5, words[1]), (9, near), (3, invented(60, 3))]
+    got = sorted((r.doc_id, r.component_id) for r in similar_texts(make_docs(rows)).collect())
+    assert got == [(3, 3), (5, 5), (5, 5), (9, 5)]
+
+
 def test_similar_texts_of_an_empty_table(make_docs):
     assert similar_texts(make_docs([])).collect() == []
