@@ -312,7 +312,10 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WIDTH) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id that links reach)."""
+    """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id that links reach), digest.
+
+    ``digest`` is the text's xxhash64, which tells rows apart that share an id.
+    """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("digest", F.xxhash64("text"))
     first = staged(_sizes_and_counts(texts, width), "shingle-sizes")
@@ -329,7 +332,7 @@ def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WI
     classes = connected(links)
     named = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return sizes.join(named.join(least, "root").select("node", "component_id"), "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sizes.join(named.join(least, "root").select("node", "component_id"), "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "digest")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

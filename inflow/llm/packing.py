@@ -16,10 +16,8 @@ table gives no rows. Rows that repeat are packed each on its own.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -27,77 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inflow.llm.byte_bpe import RANKS_FILE, encode, encoding
 from inflow.llm.frames import map_rows, staged
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY, END_ID = 1024, 2
-#: Encoded words a worker remembers before it starts afresh, and the longest it remembers.
-REMEMBERED, LONGEST = 800_000, 40
-#: New words that are encoded at once, and characters per part of other long texts.
-BATCH_WORDS, PART_CHARS = 10_000, 100_000
-_WHITE = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-#: Where a run of white space begins: no token spans such a place.
-_CUT = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
 
 
-class Encoder:
-    """Texts to little-endian 32-bit ids; words met before are looked up, not encoded again.
-
-    A text is split at single spaces, each of which belongs to the word after
-    it. Where a space is followed by more white space that does not hold, and
-    the text is encoded as it is, in parts.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        # Byte-level vocabularies write a space as this letter; every word behind a space begins with such a token.
-        vocabulary = self.tokenizer.get_vocab()
-        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.after_space: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        new = list(set(words).difference(self.after_space))
-        if any(not w or w[0] in _WHITE for w in new):
-            return b"".join(self.ids(part).tobytes() for part in _parts(text))
-        if len(self.after_space) > REMEMBERED:
-            self.after_space.clear()
-            new = list(set(words))
-        for at in range(0, len(new), BATCH_WORDS):
-            batch = new[at : at + BATCH_WORDS]
-            ids = self.ids(" " + " ".join(batch))
-            cuts, raw = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)], ids.tobytes()
-            self.after_space.update(zip(batch, map(raw.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-        made = (self.ids(first).tobytes() if first else b"") + b"".join(map(self.after_space.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST:
-                del self.after_space[word]
-        return made
-
-
-def _parts(text: str) -> Iterator[str]:
-    """The text in parts of about ``PART_CHARS`` characters, cut only in front of a run of white space."""
-    at = 0
-    while len(text) - at > PART_CHARS and (cut := _CUT.search(text, at + PART_CHARS)):
-        yield text[at : cut.start()]
-        at = cut.start()
-    yield text[at:]
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: its document, number, start, length and checksum, with a rank within its task and length.
 
     Documents longer than ``capacity`` are cut into full pieces; the first takes the remainder.
@@ -106,11 +40,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     names = ("doc_id", "piece", "start", "length", "ids_crc32", "task", "place")
 
     def rows(batch):
-        bpe, task = encoder(tokenizer_path), TaskContext.get().partitionId()
+        bpe, task = encoding(ranks_path), TaskContext.get().partitionId()
         seen = _places(TaskContext.get().taskAttemptId())
         made = {n: [] for n in names}
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids = memoryview(bpe.encode(text.as_py() or "") + end)
+            ids = memoryview(np.array(encode(text.as_py(), bpe), "<u4").tobytes() + end)
             total = len(ids) // 4
             cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
             for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -172,12 +106,41 @@ def _fill(have: np.ndarray, gap: int) -> tuple[int, ...] | None:
     return None
 
 
-def plan_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
+Patterns = list[tuple[tuple[int, ...], int]]
+
+
+def plan_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> Patterns:
     """Patterns of lengths that fit one sequence, each with its number of sequences; together they use every piece once.
 
-    Each sequence starts with the longest piece left and is filled until
-    nothing that is left fits.
+    Exact complements need the fewest sequences where pieces are short or
+    many, plain best-fit does with some sets of long ones. Both plans are made
+    from the counts, and the shorter one is taken.
     """
+    return min(exact_patterns(counts, capacity), best_fit_patterns(counts, capacity), key=lambda plan: sum(times for _, times in plan))
+
+
+def best_fit_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> Patterns:
+    """Longest pieces first, each into the fullest sequence that still takes it; equal pieces are placed together."""
+    open_: dict[int, Counter] = defaultdict(Counter)
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            gap = min((g for g, found in open_.items() if g >= length and found), default=capacity)
+            inside, times = next(iter(open_[gap].items())) if open_[gap] else ((), left)
+            # A sequence goes on being the fullest until no further piece fits.
+            each = min(gap // length, left)
+            times = min(times, left // each)
+            if inside:
+                open_[gap][inside] -= times
+                if not open_[gap][inside]:
+                    del open_[gap][inside]
+            open_[gap - each * length][inside + (length,) * each] += times
+            left -= each * times
+    return [(inside, times) for found in open_.values() for inside, times in found.items()]
+
+
+def exact_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> Patterns:
+    """Each sequence starts with the longest piece left and is filled until nothing that is left fits."""
     have = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         have[length] = n
@@ -226,7 +189,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenise ``docs`` and pack them: one row per piece with its place."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
     return pack(staged(token_pieces(docs, path, capacity, end_id), "token-pieces"), capacity)
 
 

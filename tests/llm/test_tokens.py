@@ -49,7 +49,7 @@ def best_fit(lengths):
 
 def test_packed_pieces_cover_every_document_once(make_docs):
     rows = ODD + list(enumerate([*mixed_texts(200), *(invented(n, n) for n in range(100, 400, 5))]))
-    plain = Tokenizer.from_file(os.path.join(folder(), packing.TOKENIZER_FILE))
+    plain = Tokenizer.from_file(os.path.join(folder(), "byte_bpe_50k.json"))
     plain.encode_special_tokens = True
     whole = [(i, [*plain.encode(t or "", add_special_tokens=False).ids, packing.END_ID]) for i, t in rows]
     got = packing.pack_documents(make_docs(rows), folder()).collect()
@@ -69,11 +69,21 @@ def test_packed_pieces_cover_every_document_once(make_docs):
         assert end <= 1024
 
 
-def test_few_pieces_need_no_more_sequences_than_plain_best_fit():
-    encoder = packing.Encoder(os.path.join(folder(), packing.TOKENIZER_FILE))
-    whole = [len(encoder.encode(t)) // 4 + 1 for t in [*mixed_texts(200), *(invented(n, n) for n in range(100, 400, 5))]]
-    lengths = [x for n in whole for x in [1024] * ((n - 1) // 1024) + [(n - 1) % 1024 + 1]]
-    assert sum(times for _, times in packing.plan_patterns(Counter(lengths))) <= best_fit(sorted(lengths, reverse=True))
+def test_no_lengths_need_more_sequences_than_plain_best_fit():
+    rnd = random.Random(9)
+    real = [len(text.split()) for text in (invented(n, n) for n in range(1, 400, 5))]
+    for low, high, n in [(200, 600, 1000), (1, 60, 900), (500, 1024, 500), (1, 1024, 1500), (300, 350, 400), (341, 343, 100)]:
+        lengths = [rnd.randint(low, high) for _ in range(n)] + real
+        plain = packing.best_fit_patterns(Counter(lengths))
+        assert sum(times for _, times in plain) == best_fit(sorted(lengths, reverse=True))
+        for patterns in (plain, packing.plan_patterns(Counter(lengths))):
+            used = Counter()
+            for inside, times in patterns:
+                assert sum(inside) <= 1024
+                for length in inside:
+                    used[length] += times
+            assert used == Counter(lengths)
+        assert sum(times for _, times in patterns) <= best_fit(sorted(lengths, reverse=True))
 
 
 def test_patterns_use_every_piece_and_fill_gaps_exactly():
