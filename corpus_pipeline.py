@@ -7,7 +7,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inflow.llm.exact_copies import drop_exact_copies
@@ -18,11 +18,16 @@ from inflow.llm.quality_grades import fit_grades, grade_texts, label_grades
 from inflow.llm.secret_scan import mask_secrets
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, whatever their names."""
+    return [F.col(f"`{name}`") for name in docs.columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the folder's labels, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     kept = free_name(docs, "kept")
-    return grade_texts(docs, fit_grades(docs, label_grades(labels))).where(F.col(kept)).select(*docs.columns)
+    return grade_texts(docs, fit_grades(docs, label_grades(labels))).where(F.col(kept)).select(*columns_of(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +36,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of similar texts; rows without an id stay."""
-    others = similar_texts(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every class of similar texts; rows without an id stay.
+
+    A row goes by its id and text, so another text under the same id stays.
+    """
+    copy, text = (free_name(docs, n) for n in ("copy_id", "copy_text"))
+    others = similar_texts(docs).where("doc_id != component_id").select(F.col("doc_id").alias(copy), F.col("digest").alias(text)).distinct()
+    same = (F.col("doc_id") == F.col(copy)) & (F.xxhash64(F.col("text").cast("string")) == F.col(text))
+    return docs.join(others, same, "left_anti").select(*columns_of(docs))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
