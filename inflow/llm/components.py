@@ -26,8 +26,9 @@ def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
 
 def connected(links: DataFrame) -> DataFrame:
     """(id, root) for every id in ``links`` (a, b): root is the smallest id of its component. Self-links count as ids without others."""
-    ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    links, before = staged(links.where("a != b").select("a", "b").distinct(), "links"), None
+    given = staged(links.select("a", "b").distinct(), "links")
+    ids = given.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links, before = given.where("a != b"), None
     while True:
         mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if mark == before or not mark[0]:

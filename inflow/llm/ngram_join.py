@@ -5,7 +5,7 @@ entry of its product with its transpose. The join computes that product in
 blocks and discards pairs by bounds that follow from the set sizes alone:
 
 1. Texts with equal sets become one node, so copies cost nothing later. The
-   same pass counts shingles in a table of fixed size.
+   same pass counts the shingles that several texts hold, in a table of fixed size.
 2. Of n shingles only the n - ceil(0.75 n) + 1 rarest by that table can be all
    that is needed to meet any partner. Columns of these that hold one node are
    dropped; what is left is small.
@@ -38,6 +38,8 @@ from inflow.llm.frames import map_rows, staged
 from inflow.llm.shingles import shingle_set
 
 WIDTH, SIMILARITY = 5, 75
+#: Shingles of a task that are compared with each other to find those that several texts hold.
+WAITING = 1 << 23
 #: The count table has 2 ** CELL_BITS cells, sent in parts of PART_CELLS.
 CELL_BITS, PART_CELLS = 21, 1 << 15
 #: The table that tells which texts have to be read again has 2 ** WANTED_BITS bits.
@@ -65,17 +67,23 @@ def _sizes_and_counts(docs: DataFrame, width: int) -> DataFrame:
         counts, waiting, held = np.zeros(1 << CELL_BITS, np.uint32), [], 0
 
         def count() -> None:
-            np.add(counts, np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32), out=counts)
+            # Shingles that only one text holds would hide the frequent ones in a table of fixed size.
+            found, times = np.unique(np.concatenate(waiting), return_counts=True)
+            cells = (found[times > 1] >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+            np.add(counts, np.bincount(cells, times[times > 1], len(counts)).astype(np.uint32), out=counts)
 
+        met = _met(TaskContext.get().taskAttemptId())
         for batch in batches:
             sizes, nodes = [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), width)
                 sizes.append(len(found))
                 nodes.append(_node(found) if len(found) else None)
-                waiting.append((found >> np.uint64(64 - CELL_BITS)).astype(np.int32))
-                held += len(found)
-                if held > len(counts):
+                if nodes[-1] not in met:
+                    met.add(nodes[-1])
+                    waiting.append(found)
+                    held += len(found)
+                if held > WAITING:
                     count()
                     waiting, held = [], 0
             empty = pa.nulls(len(sizes))
@@ -254,15 +262,15 @@ def _spanning(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> lis
     return found
 
 
-def _cluster_links(members: DataFrame, similarity: int) -> DataFrame:
-    """Spanning links (a, b) inside every cluster of ``members`` (cluster, node, grams)."""
-    size = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+def _cluster_links(clusters: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Spanning links (a, b) inside every cluster (node, cluster), from the nodes' ``sets`` (node, grams)."""
+    size = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     # Clusters above the block size are split, and every two parts meet in one block.
     parts = F.ceil(F.col("members") / (BLOCK_NODES // 2))
-    placed = members.join(size, "cluster").withColumn("parts", F.when(F.col("members") <= BLOCK_NODES, 1).otherwise(parts).cast("long"))
+    placed = clusters.join(size, "cluster").withColumn("parts", F.when(F.col("members") <= BLOCK_NODES, 1).otherwise(parts).cast("long"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))
-    blocks = placed.select("cluster", "node", "grams", F.inline(others))
+    blocks = sets.join(placed.select("cluster", "node", others.alias("others")), "node").select("cluster", "node", "grams", F.inline("others"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> Iterator[pa.RecordBatch]:
@@ -328,7 +336,7 @@ def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WI
     wanted = clusters.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
     sources = staged(sizes.join(wanted, "node").groupBy("node").agg(F.min("digest").alias("digest")), "wanted-texts")
     sets = staged(_sets(texts, sources, width), "shingle-sets")
-    links = _cluster_links(sets.join(clusters, "node"), similarity).unionByName(_compare(pairs, sets, similarity))
+    links = _cluster_links(clusters, sets, similarity).unionByName(_compare(pairs, sets, similarity))
     classes = connected(links)
     named = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
