@@ -44,8 +44,9 @@ WAITING = 1 << 23
 CELL_BITS, PART_CELLS = 21, 1 << 15
 #: The table that tells which texts have to be read again has 2 ** WANTED_BITS bits.
 WANTED_BITS = 27
-#: Most nodes of a cluster that are multiplied with each other at once, and columns per step.
-BLOCK_NODES, BLOCK_COLUMNS = 1_500, 4_096
+#: Most nodes of a cluster that are multiplied with each other at once, and rows and columns per step. A larger cluster is sent in parts, each
+#: as often as there are parts, so few large parts cost least.
+BLOCK_NODES, BLOCK_ROWS, BLOCK_COLUMNS = 5_000, 500, 4_096
 #: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
 MEETINGS = 4
 
@@ -240,7 +241,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         low, high = np.searchsorted(column, (start, start + BLOCK_COLUMNS))
         block = np.zeros((len(sets), BLOCK_COLUMNS), np.float32)
         block[row[low:high], column[low:high] - start] = 1
-        total += block @ block.T
+        for top in range(0, len(sets), BLOCK_ROWS):
+            total[top : top + BLOCK_ROWS] += block[top : top + BLOCK_ROWS] @ block.T
     return total
 
 
@@ -248,14 +250,13 @@ def _spanning(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> lis
     """Links that connect each component of the block, each node to one that was reached before it."""
     sizes = np.array([len(s) for s in sets])
     common = overlaps(sets)
-    linked = 100 * common >= similarity * (sizes[:, None] + sizes - common)
     found, left = [], np.ones(len(sets), bool)
     for start in range(len(sets)):
         reach = [start] if left[start] else []
         left[start] = False
         while reach:
             x = reach.pop()
-            new = np.flatnonzero(linked[x] & left)
+            new = np.flatnonzero((100 * common[x] >= similarity * (sizes[x] + sizes - common[x])) & left)
             left[new] = False
             found += [(int(nodes[x]), int(nodes[y])) for y in new]
             reach += new.tolist()
