@@ -46,7 +46,7 @@ CELL_BITS, PART_CELLS = 21, 1 << 15
 WANTED_BITS = 27
 #: Most nodes of a cluster that are multiplied with each other at once, and rows and columns per step. A larger cluster is sent in parts, each
 #: as often as there are parts, so few large parts cost least.
-BLOCK_NODES, BLOCK_ROWS, BLOCK_COLUMNS = 5_000, 500, 4_096
+BLOCK_NODES, BLOCK_ROWS, BLOCK_COLUMNS = 3_000, 500, 4_096
 #: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
 MEETINGS = 4
 
