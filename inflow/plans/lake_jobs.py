@@ -248,11 +248,6 @@ def append_new_without_duplicates(spark: SparkSession, root: str, lake: str | No
 
 
 
-LAKE_KEYS_SQL = """
-SELECT DISTINCT order_id FROM lake_orders WHERE order_id IS NOT NULL
-"""
-
-
 def lake_key_index(spark: SparkSession, root: str, buckets: int = BUCKETS, index: str | None = None) -> DataFrame:
     """Index the lake's order keys in buckets, adding only those that the index does not have yet."""
     (stored,) = load(spark, root, "lake_orders")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inflow.functions.dates import utc_date
 from inflow.operators.audits import with_consumed_flag
 from inflow.operators.cleaning import add_partition_date, first_per_key, ingest_rows
 from inflow.plans._io import load
@@ -73,3 +74,24 @@ def refresh_lake_status(spark: SparkSession, root: str, table: str | None = None
     path = f"{run_dir(spark, 'status')}/lake"
     write_lake(rows.join(now, "order_id", "left").withColumn("order_status", current), path)
     return lake.publish(path, taken, dates)
+
+
+RESTAURANT_DAILY_SALES_SQL = """
+WITH first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY order_id
+      ORDER BY file_time NULLS FIRST, file_path NULLS FIRST, created_at NULLS FIRST, amount NULLS FIRST,
+               customer_name NULLS FIRST, restaurant_name NULLS FIRST, item NULLS FIRST, order_status NULLS FIRST) AS rn
+    FROM lake_orders) WHERE rn = 1)
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, restaurant_name, order_status,
+       count(*) AS orders, CAST(sum(amount) AS DECIMAL(20,2)) AS sales
+FROM first GROUP BY ALL
+"""
+
+
+def restaurant_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and amount per UTC day, restaurant and status; an order stored several times counts once."""
+    (stored,) = load(spark, root, "lake_orders")
+    orders = first_per_key(stored, "order_id", DEDUP_ORDER)
+    groups = orders.groupBy(utc_date("created_at").alias("day"), "restaurant_name", "order_status")
+    return groups.agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("sales"))
