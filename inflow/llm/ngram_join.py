@@ -44,9 +44,13 @@ WAITING = 1 << 23
 CELL_BITS, PART_CELLS = 21, 1 << 15
 #: The table that tells which texts have to be read again has 2 ** WANTED_BITS bits.
 WANTED_BITS = 27
-#: Most nodes of a cluster that are multiplied with each other at once, and rows and columns per step. A larger cluster is sent in parts, each
-#: as often as there are parts, so few large parts cost least.
-BLOCK_NODES, BLOCK_ROWS, BLOCK_COLUMNS = 3_000, 500, 4_096
+#: Most nodes and most shingles of a cluster that are multiplied with each other at once. A larger cluster is sent in parts, each as often as
+#: there are parts, so few large parts cost least.
+BLOCK_NODES, BLOCK_SHINGLES = 5_000, 1 << 24
+#: Shingles of a block that are matched at a time, and columns per dense product.
+SLICE_SHINGLES, BLOCK_COLUMNS = 1 << 20, 4_096
+#: A column that more than this share of a block's nodes hold is cheaper in a dense product than pair by pair.
+DENSE_SHARE = 1 / 16
 #: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
 MEETINGS = 4
 
@@ -228,24 +232,39 @@ def _merge(incidence: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections: the incidence matrix times its transpose, some columns at a time."""
+    """Sizes of the intersections of every two different sorted sets: the incidence matrix times its transpose, one range of shingles at a time."""
     total = np.zeros((len(sets), len(sets)), np.float32)
-    grams, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), times > 1
-    place = np.cumsum(shared) - 1
-    keep = shared[at]
-    row, column = row[keep], place[at[keep]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for start in range(0, int(shared.sum()), BLOCK_COLUMNS):
-        low, high = np.searchsorted(column, (start, start + BLOCK_COLUMNS))
-        block = np.zeros((len(sets), BLOCK_COLUMNS), np.float32)
-        block[row[low:high], column[low:high] - start] = 1
-        for top in range(0, len(sets), BLOCK_ROWS):
-            total[top : top + BLOCK_ROWS] += block[top : top + BLOCK_ROWS] @ block.T
+    slices = sum(map(len, sets)) // SLICE_SHINGLES + 1
+    borders = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
+    ends = [[0, *np.searchsorted(s, borders).tolist(), len(s)] for s in sets]
+    for i in range(slices):
+        _add_overlaps(total, [s[e[i] : e[i + 1]] for s, e in zip(sets, ends, strict=True)])
     return total
 
 
+def _add_overlaps(total: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Add the intersections of ``sets``: rare columns pair by pair, frequent ones as dense products."""
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, held = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), times[column]
+    order = np.lexsort((column, held))
+    order = order[np.searchsorted(held[order], 2) :]
+    row, column, held = row[order], column[order], held[order]
+    dense = np.searchsorted(held, int(len(sets) * DENSE_SHARE), "right")
+    for n in np.unique(held[:dense]).tolist():
+        holders = row[np.searchsorted(held, n) : np.searchsorted(held, n, "right")].reshape(-1, n)
+        step = max((1 << 20) // n**2, 1)
+        for start in range(0, len(holders), step):
+            some = holders[start : start + step]
+            np.add.at(total.reshape(-1), (some[:, :, None] * len(sets) + some[:, None, :]).reshape(-1), np.float32(1))
+    row, place = row[dense:], np.cumsum(np.diff(column[dense:], prepend=-1) != 0) - 1
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, BLOCK_COLUMNS):
+        low, high = np.searchsorted(place, (start, start + BLOCK_COLUMNS))
+        block = np.zeros((len(sets), int(place[high - 1]) - start + 1), np.float32)
+        block[row[low:high], place[low:high] - start] = 1
+        for top in range(0, len(sets), 500):
+            total[top : top + 500] += block[top : top + 500] @ block.T
+
+
 def _spanning(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
     """Links that connect each component of the block, each node to one that was reached before it."""
     sizes = np.array([len(s) for s in sets])
@@ -265,10 +284,11 @@ def _spanning(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> lis
 
 def _cluster_links(clusters: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Spanning links (a, b) inside every cluster (node, cluster), from the nodes' ``sets`` (node, grams)."""
-    size = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    held = clusters.join(sets.select("node", (F.octet_length("grams") / 8).alias("n")), "node")
+    size = held.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
     # Clusters above the block size are split, and every two parts meet in one block.
-    parts = F.ceil(F.col("members") / (BLOCK_NODES // 2))
-    placed = clusters.join(size, "cluster").withColumn("parts", F.when(F.col("members") <= BLOCK_NODES, 1).otherwise(parts).cast("long"))
+    share = F.greatest(F.col("members") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES)
+    placed = clusters.join(size, "cluster").withColumn("parts", F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))
     blocks = sets.join(placed.select("cluster", "node", others.alias("others")), "node").select("cluster", "node", "grams", F.inline("others"))
