@@ -176,8 +176,22 @@ def _repeated(incidence: DataFrame) -> DataFrame:
     return incidence.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(run, "gram long, node long, size long")
 
 
+def _wanted(sizes: DataFrame, clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The nodes whose whole sets are compared: node, digest (of one of its texts), cluster, parts (of that cluster), paired (with nodes of others).
+
+    A cluster above the block size is split into parts. ``parts`` is NULL for a node that is alone in its cluster.
+    """
+    nodes = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("digest").alias("digest"), F.first("n_shingles").alias("n"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("paired", F.lit(True))
+    placed = nodes.join(clusters.join(paired, "node", "full"), "node")
+    size = placed.where("cluster IS NOT NULL").groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
+    share = F.greatest(F.col("members") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES)
+    parts = F.when(share <= 1, 1).when(share > 1, F.ceil(2 * share)).cast("long").alias("parts")
+    return placed.join(size, "cluster", "left").select("node", "digest", "cluster", parts, "paired").where("parts IS NOT NULL OR paired")
+
+
 def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(node, grams): the whole set of every node in ``wanted`` (node, digest), read from one of its texts.
+    """``wanted`` with the whole set of every node as ``grams``, read from one of its texts.
 
     A bit table of fixed size tells which texts may be wanted, so the others
     are not shuffled. With more wanted texts than it has bits it lets all pass.
@@ -200,7 +214,8 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         yield {"digest": [d for d, _ in found], "grams": [g for _, g in found]}
 
     read = map_rows(texts.select("text", "digest"), rows, "digest long, grams binary")
-    return read.join(wanted, "digest").groupBy("node").agg(F.first("grams").alias("grams"))
+    # Each task sends a text once; what several tasks sent becomes one row before the join, which needs no further shuffle.
+    return read.groupBy("digest").agg(F.first("grams").alias("grams")).join(wanted, "digest").drop("digest")
 
 
 def _prefix(n: Column, similarity: int) -> Column:
@@ -282,16 +297,11 @@ def _spanning(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> lis
     return found
 
 
-def _cluster_links(clusters: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Spanning links (a, b) inside every cluster (node, cluster), from the nodes' ``sets`` (node, grams)."""
-    held = clusters.join(sets.select("node", (F.octet_length("grams") / 8).alias("n")), "node")
-    size = held.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
-    # Clusters above the block size are split, and every two parts meet in one block.
-    share = F.greatest(F.col("members") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES)
-    placed = clusters.join(size, "cluster").withColumn("parts", F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long"))
+def _cluster_links(sets: DataFrame, similarity: int) -> DataFrame:
+    """Spanning links (a, b) inside every cluster of ``sets`` (node, cluster, parts, grams); every two parts meet in one block."""
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))
-    blocks = sets.join(placed.select("cluster", "node", others.alias("others")), "node").select("cluster", "node", "grams", F.inline("others"))
+    blocks = sets.where("parts IS NOT NULL").select("cluster", "node", "grams", F.inline(others))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> Iterator[pa.RecordBatch]:
@@ -354,10 +364,8 @@ def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WI
     incidence = staged(_repeated(_incidence(texts, levels, width, similarity)), "shared-shingles")
     clusters = staged(_merge(incidence, staged(_gather(incidence, similarity), "gathered")), "clusters")
     pairs = staged(_candidates(incidence, clusters, similarity), "candidates")
-    wanted = clusters.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sources = staged(sizes.join(wanted, "node").groupBy("node").agg(F.min("digest").alias("digest")), "wanted-texts")
-    sets = staged(_sets(texts, sources, width), "shingle-sets")
-    links = _cluster_links(clusters, sets, similarity).unionByName(_compare(pairs, sets, similarity))
+    sets = staged(_sets(texts, staged(_wanted(sizes, clusters, pairs), "wanted-texts"), width), "shingle-sets")
+    links = _cluster_links(sets, similarity).unionByName(_compare(pairs, sets.where("paired"), similarity))
     classes = connected(links)
     named = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from inflow.llm import ngram_join
@@ -80,3 +81,14 @@ def test_texts_that_share_an_id_keep_their_own_links(make_docs):
 
 def test_similar_texts_of_an_empty_table(make_docs):
     assert similar_texts(make_docs([])).collect() == []
+
+
+@pytest.mark.parametrize(("nodes", "slice_shingles"), [(1, 100), (40, 50), (120, 1 << 20)])
+def test_block_products_match_plain_intersections(monkeypatch, nodes, slice_shingles):
+    monkeypatch.setattr(ngram_join, "SLICE_SHINGLES", slice_shingles)
+    rnd = np.random.default_rng(nodes)
+    pool = rnd.integers(0, 2**64, 200, dtype=np.uint64)
+    # Every set holds two common shingles and some of few or many holders; the last set is empty.
+    sets = [np.unique(np.concatenate([pool[:2], rnd.choice(pool[:60], 20), rnd.choice(pool, 5)])) for _ in range(nodes)] + [pool[:0]]
+    got = ngram_join.overlaps(sets)
+    assert all(got[i, j] == len(np.intersect1d(a, b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
