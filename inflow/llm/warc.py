@@ -8,7 +8,8 @@ member's own last byte or padding that gzip readers skip.
 Reading splits archives into byte ranges. A task looks for the gzip magic
 from its range's start, takes a candidate as a member only if it decodes to a
 WARC header, and then follows member after member; it owns the records that
-start inside its range and reads past the end for the last one.
+start inside its range and reads past the end for the last one. A record that
+begins as WARC but is damaged or cut off raises an error.
 
 Of pages with equal payloads the one with the greatest id is written as a
 ``response``; the others become ``revisit`` records that refer to it and carry
@@ -87,7 +88,9 @@ def _member(file, start: int, size: int, held: bytes) -> tuple[bytes, int, bytes
     while True:
         try:
             made.append(unpacker.decompress(held))
-        except zlib.error:
+        except zlib.error as error:
+            if checked:
+                raise ValueError(f"the record at byte {start} is damaged") from error
             return None
         if not checked and (found := b"".join(made))[: len(_VERSION)]:
             if not _VERSION.startswith(found[: len(_VERSION)]):
@@ -96,6 +99,8 @@ def _member(file, start: int, size: int, held: bytes) -> tuple[bytes, int, bytes
         if unpacker.eof:
             return (b"".join(made), at - len(unpacker.unused_data), unpacker.unused_data) if checked else None
         if at >= size:
+            if checked:
+                raise ValueError(f"the record at byte {start} is cut off")
             return None
         held = file.read_at(min(READ_BYTES, size - at), at)
         at += len(held)
@@ -150,7 +155,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
             yield made
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
-    return map_rows(ranges.repartition(F.col("path"), F.col("start")), rows, schema)
+    # With a given number of partitions Spark does not merge the small table of ranges into one task.
+    return map_rows(ranges.repartition(max(ranges.count(), 1), "path", "start"), rows, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

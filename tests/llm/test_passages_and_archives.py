@@ -78,3 +78,14 @@ def test_archives_round_trip_over_small_splits(spark, tmp_path):
     for split in (777, 32 << 20):
         got = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, bytes(r.payload)) for r in read_archives(spark, path, split).collect()]
         assert len(got) == len(rows) and set(got) == expected
+
+
+def test_a_cut_archive_raises_and_ranges_go_to_many_tasks(spark, tmp_path):
+    path = tmp_path / "archives"
+    write_archives(spark.createDataFrame([(1, "u", invented(20_000, 1))], "page_id long, url string, html string"), str(path))
+    assert read_archives(spark, str(path), 1_000).rdd.getNumPartitions() > 10
+    # The archive is cut on purpose, in the middle of its only record.
+    file = next(f for f in path.glob("part-*") if f.stat().st_size)
+    file.write_bytes(file.read_bytes()[: file.stat().st_size // 2])
+    with pytest.raises(Exception, match="cut off"):
+        read_archives(spark, str(path)).collect()
