@@ -513,3 +513,35 @@ def field_drift(source: DataFrame, lake: DataFrame) -> DataFrame:
         kinds.append(F.when(differs, label))
     found = F.filter(F.array(*kinds), lambda k: k.isNotNull())
     return joined.select("order_id", "file_path", F.explode(found).alias("kind")).select("order_id", "kind", "file_path")
+
+
+def order_journey(source: DataFrame, envelope: DataFrame, offsets: DataFrame, lake: DataFrame, block: int = 10_000) -> DataFrame:
+    """Per source row: when its order was published, consumed and stored, and where it stopped if it is not stored.
+
+    Committed offset ranges are cut into blocks of ``block`` offsets, so
+    messages meet the ranges that cover them in an ordinary join whose keys
+    hold at most a block of messages each.
+    """
+    of = lambda offset: F.floor(F.col(offset) / block)
+    messages = decode_messages(envelope, ("partition", "offset", "timestamp"), ("order_id", "amount")).where("order_id IS NOT NULL")
+    ranges = offsets.where("committed_at IS NOT NULL AND end_offset > start_offset").select(
+        "partition", "start_offset", "end_offset", "committed_at", F.explode(F.sequence(of("start_offset"), F.floor((F.col("end_offset") - 1) / block))).alias("block")
+    )
+    followed = (
+        messages.withColumn("block", of("offset"))
+        .alias("m")
+        .join(ranges.alias("r"), F.expr("m.partition = r.partition AND m.block = r.block AND m.offset >= r.start_offset AND m.offset < r.end_offset"), "left")
+        .select("order_id", "timestamp", "committed_at", F.lit(True).alias("published"), (F.col("committed_at").isNotNull() & (F.col("amount") > 0)).alias("usable"))
+    )
+    stages = followed.unionByName(lake.select("order_id", "file_time"), allowMissingColumns=True).groupBy(_key().alias("_key")).agg(
+        F.min("timestamp").alias("published_at"), F.min("committed_at").alias("consumed_at"), F.min("file_time").alias("stored_at"), F.max("published").alias("_published"), F.max("usable").alias("_usable")
+    )
+    outcome = (
+        F.when(F.col("stored_at").isNotNull(), "stored")
+        .when(F.col("_published").isNull(), "not_published")
+        .when(F.col("consumed_at").isNull(), "not_consumed")
+        .when(~F.coalesce("_usable", F.lit(False)), "filtered")
+        .otherwise("lost")
+    )
+    joined = source.select("order_id", "created_at").join(stages, F.col("order_id") == F.col("_key"), "left")
+    return joined.select("order_id", "created_at", "published_at", "consumed_at", "stored_at", outcome.alias("outcome"))

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inflow.functions.dates import utc_date
+from inflow.functions.mending import mended
+from inflow.functions.messages import message_keys, payload_text
 from inflow.operators.audits import with_consumed_flag
 from inflow.operators.cleaning import add_partition_date, first_per_key, ingest_rows
+from inflow.operators.validation import classify_messages
 from inflow.plans._io import load
 from inflow.plans.lake_jobs import DEDUP_ORDER, with_settled
-from inflow.schemas import LAKE_COLUMNS, ORDER_FIELDS
+from inflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA, ORDER_FIELDS
 from inflow.session import run_dir
 from inflow.sources.key_index import ARRIVAL
-from inflow.sources.lake import write_lake
+from inflow.sources.lake import if_written, read_lake, write_lake
 from inflow.sources.versions import VersionedLake, on_dates
 
 
@@ -95,3 +98,30 @@ def restaurant_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     orders = first_per_key(stored, "order_id", DEDUP_ORDER)
     groups = orders.groupBy(utc_date("created_at").alias("day"), "restaurant_name", "order_status")
     return groups.agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("sales"))
+
+
+def mendable_orders(envelope: DataFrame) -> DataFrame:
+    """Lake rows, with their arrival, of rejected messages that decode once field names and a quoted key are mended."""
+    text = payload_text("value")
+    rejected = classify_messages(envelope, reasons_only=True).where("NOT kept").where(message_keys(text).isNotNull())
+    return ingest_rows(rejected.select(*ARRIVAL, mended(text).cast("binary").alias("value")), keep=ARRIVAL)
+
+
+def recover_rejected_messages(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Append the orders that only misspelt messages hold to the folder ``lake``, and return the appended rows.
+
+    Orders that the stored lake, the folder or any valid message already has
+    are left alone, so a second run on the same folder adds nothing.
+    """
+    envelope, stored = load(spark, root, "topic_messages", "lake_orders")
+    work = run_dir(spark, "recovered")
+    path = lake or f"{work}/lake"
+    known = stored.select("order_id").union(classify_messages(envelope, reasons_only=True).where("kept").select("order_id"))
+    earlier = if_written(lambda: read_lake(spark, path))
+    if earlier is not None:
+        known = known.union(earlier.select("order_id"))
+    lost = mendable_orders(envelope).join(known, "order_id", "left_anti")
+    first_per_key(lost, "order_id", ARRIVAL).select(*LAKE_COLUMNS).write.parquet(f"{work}/rows")
+    rows = spark.read.schema(LAKE_SCHEMA).parquet(f"{work}/rows")
+    write_lake(rows, path)
+    return rows.select(*LAKE_COLUMNS)

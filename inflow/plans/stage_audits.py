@@ -205,3 +205,8 @@ def lake_source_field_drift(spark: SparkSession, root: str) -> DataFrame:
     return audits.field_drift(source, lake)
 
 
+
+
+def order_journey(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's way through capture, topic, stream and lake, and where it stopped."""
+    return audits.order_journey(*load(spark, root, "source_orders", "topic_messages", "consumer_offsets", "lake_orders"))
