@@ -24,12 +24,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inflow.llm.frames import map_rows
+from inflow.llm.frames import map_rows, staged
 
-#: Most labelled rows to learn from (those with the smallest hashed ids) and most words in the lexicon.
-LABELLED_ROWS, LEXICON_WORDS = 20_000, 20_000
+#: Most labelled rows to learn from (those with the smallest hashed ids).
+LABELLED_ROWS = 20_000
 #: Weight of the prior as a share of all counts, least z-score of a scoring word, cost of any other word.
 PRIOR_SHARE, LEAST_Z, DRIFT = 0.1, 3.0, 0.05
+#: Toxic texts that must use a word before it can score.
+LEAST_TEXTS = 3
 #: Lengths of the word beginnings that are counted beside whole words.
 STEMS = (5, 6, 7)
 #: Passages less likely than this to arise by chance in their text are reported.
@@ -73,9 +75,13 @@ def segments(words: list[str], scores: dict[str, float]) -> list[tuple[int, int,
     """All maximal scoring segments as (first word, end word, score), left to right.
 
     Only scoring words are kept on the stack; the words between two of them
-    cost ``DRIFT`` each, so the scan is linear in the text.
+    cost ``DRIFT`` each. Each candidate knows the nearest one below it that
+    starts lower. Where there is none, everything below is final and leaves
+    the stack, so the scan is linear in the text.
     """
-    found: list[tuple[float, float, int, int]] = []  # cumulative score before and after, first and end word
+    final: list[tuple[int, int, float]] = []
+    # Cumulative score before and after, first and end word, place of the nearest candidate that starts lower.
+    found: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, 0
     for at, word in enumerate(words):
         gain = _gain(word, scores)
@@ -84,14 +90,20 @@ def segments(words: list[str], scores: dict[str, float]) -> list[tuple[int, int,
         total -= DRIFT * (at - last)
         left, right, first = total, total + gain, at
         total, last = right, at + 1
-        while found:
-            k = next((i for i in range(len(found) - 1, -1, -1) if found[i][0] < left), None)
-            if k is None or found[k][1] >= right:
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][0] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][1] >= right:
                 break
-            left, first = found[k][0], found[k][2]
-            del found[k:]
-        found.append((left, right, first, at + 1))
-    return [(first, end, right - left) for left, right, first, end in found]
+            merged = lower
+            left, _, first, _, lower = found[merged]
+            del found[merged:]
+        if lower < 0:
+            final += [(a, b, high - low) for low, high, a, b, _ in found]
+            found.clear()
+        found.append((left, right, first, at + 1, lower))
+    return final + [(a, b, high - low) for low, high, a, b, _ in found]
 
 
 def evidence(words: list[str], model: PassageModel) -> tuple[float, list[tuple[int, int, float]]]:
@@ -108,17 +120,22 @@ def _labelled(docs: DataFrame, labels: DataFrame, usable: Column, most: int) ->
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates()
 
 
-def _word_scores(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """Log-odds of words that toxic texts use significantly more often."""
-    toxic, other = (np.array([c[i] for c in counts.values()], float) for i in (0, 1))
-    every = toxic + other
-    prior = PRIOR_SHARE * every
-    odds = lambda n: np.log((n + prior) / (n.sum() + prior.sum() - n - prior))
-    gain = odds(toxic) - odds(other)
-    z = gain / np.sqrt(1 / (toxic + prior) + 1 / (other + prior))
-    order = np.argsort(-z, kind="stable")[:LEXICON_WORDS]
-    names = list(counts)
-    return {names[i]: float(gain[i]) for i in order if z[i] >= LEAST_Z and gain[i] > DRIFT}
+def _word_scores(counts: DataFrame) -> dict[str, float]:
+    """Log-odds of all words that toxic texts use significantly more often.
+
+    ``counts`` has the toxic and other texts of each word; only the words
+    that score reach the driver.
+    """
+    sums = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).first()
+    if not sums.toxic:
+        return {}
+    prior = PRIOR_SHARE * (F.col("toxic") + F.col("other"))
+    whole = PRIOR_SHARE * (sums.toxic + sums.other)
+    # Half a text stands in for the other words of a class that has none.
+    odds = lambda name: F.log((F.col(name) + prior) / F.greatest(F.lit(sums[name] + whole) - F.col(name) - prior, F.lit(0.5)))
+    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
+    scored = counts.where(F.col("toxic") >= LEAST_TEXTS).select("word", (odds("toxic") - odds("other")).alias("gain"), error.alias("error"))
+    return {r.word: r.gain for r in scored.where((F.col("gain") >= LEAST_Z * F.col("error")) & (F.col("gain") > DRIFT)).orderBy("word").collect()}
 
 
 def _decay(rates: np.ndarray, gains: np.ndarray) -> float:
@@ -143,29 +160,29 @@ def fit_passages(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
             seen.update((form, toxic) for form in {f for w in set(text_words(text.as_py())) for f in word_forms(w)})
         yield {"word": [w for w, _ in seen], "toxic": [n if t else 0 for (_, t), n in seen.items()], "other": [0 if t else n for (_, t), n in seen.items()]}
 
-    totals = map_rows(texts, count, "word string, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    # Words that toxic texts never or hardly use cannot score; they enter as one sum.
-    rare = F.when(F.col("toxic") < 3, F.lit(None)).otherwise(F.col("word"))
-    counts = {r.word: (r.toxic, r.other) for r in totals.groupBy(rare.alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).orderBy(F.desc("toxic")).limit(10 * LEXICON_WORDS).collect()}
-    scores = _word_scores(counts) if counts else {}
-    scores.pop(None, None)
+    counted = map_rows(texts, count, "word string, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    scores = _word_scores(staged(counted, "word-counts"))
     if not scores:
         return PassageModel({})
 
     def best(batch):
-        made = {"toxic": batch.column(1), "n": [], "best": [], "hits": []}
-        for text in batch.column(0):
+        made = {"toxic": batch.column(1).to_pylist(), "n": [], "best": []}
+        hits = Counter()
+        for text, toxic in zip(batch.column(0), made["toxic"], strict=True):
             words = text_words(text.as_py())
             made["n"].append(len(words))
             made["best"].append(max((s for _, _, s in segments(words, scores)), default=0.0))
-            made["hits"].append([f for w in words for f in word_forms(w) if f in scores])
-        yield made
-
-    rows = map_rows(texts, best, "toxic int, n long, best double, hits array<string>").collect()
+            if not toxic:
+                hits.update(f for w in words for f in word_forms(w) if f in scores)
+        yield made | dict.fromkeys(("word", "hits"), [None] * len(made["n"]))
+        yield dict.fromkeys(made, [None] * len(hits)) | {"word": list(hits), "hits": list(hits.values())}
+
+    measured = staged(map_rows(texts, best, "toxic int, n long, best double, word string, hits long"), "best-segments")
+    rows = measured.where("word IS NULL").select("toxic", "n", "best").collect()
+    hits = {r.word: r.hits for r in measured.where("word IS NOT NULL").groupBy("word").agg(F.sum("hits").alias("hits")).collect()}
     clean = [r for r in rows if not r.toxic]
     size = max(sum(r.n for r in clean), 1)
-    hits = Counter(w for r in clean for w in r.hits)
-    rates = np.array([(hits[w] + 0.5) / (size + 1) for w in scores])
+    rates = np.array([(hits.get(w, 0) + 0.5) / (size + 1) for w in scores])
     decay = _decay(rates, np.array(list(scores.values())))
     above = sum(r.best > 0 for r in clean) + 0.5
     least = float(np.median([r.best for r in clean if r.best > 0] or [min(scores.values())]))
