@@ -15,31 +15,48 @@ Of pages with equal payloads the one with the greatest id is written as a
 ``response``; the others become ``revisit`` records that refer to it and carry
 the payload's digest and length but not the payload. NULL payloads count as
 empty. A page without an id is a ``response`` without a reference.
+
+Length and digest of a payload are measured when it is read, and a digest
+that differs from the header's raises an error. Archives of other writers can
+be read too: ids that are not pages' are NULL, HTTP headers are no part of the
+payload, and a revisit without a stated length has none.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
+import hashlib
+import uuid
 import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inflow.llm.frames import map_rows
+from inflow.llm.frames import map_rows, with_group_total
 from inflow.session import run_dir
 
 #: Bytes of an archive that one reading task owns, and bytes read at a time.
 SPLIT_BYTES, READ_BYTES = 32 << 20, 4 << 20
 MAGIC = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
+_PAGE = "urn:page:"
+#: What the format calls a revisit that was recognised by its payload's digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def encode_record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record as a gzip member without its final byte if that is zero."""
-    kind = "response" if refers_to is None else "revisit"
-    fields = {"WARC-Type": kind, "WARC-Record-ID": "" if page is None else f"<urn:page:{page}>", "WARC-Target-URI": " ".join((url or "").split())}
-    fields |= {"WARC-Payload-Digest": f"sha1:{digest}", "Payload-Length": str(len(payload)), "WARC-Refers-To": "" if refers_to is None else f"<urn:page:{refers_to}>"}
+def encode_record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, written: str) -> bytes:
+    """One record as a gzip member without its final byte if that is zero; ``written`` is its date."""
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Date": written}
+    fields |= {"WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page is None else f"<{_PAGE}{page}>", "WARC-Target-URI": " ".join((url or "").split())}
+    fields |= {"Content-Type": "text/html", "WARC-Payload-Digest": f"sha1:{_digest(payload)}"}
+    if refers_to is not None:
+        fields |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<{_PAGE}{refers_to}>", "Payload-Length": str(len(payload))}
     body = payload if refers_to is None else b""
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
     packer = zlib.compressobj(6, wbits=31)
@@ -48,27 +65,48 @@ def encode_record(page: int | None, url: str | None, payload: bytes, digest: str
 
 
 def decode_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the body of one record."""
+    """The header fields, by lower-case name, and the body of one record."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    lines = head.decode("utf-8", "surrogatepass").split("\r\n")[1:]
-    fields = dict(line.split(": ", 1) for line in lines)
-    return fields, rest[: int(fields["Content-Length"])]
+    lines = (line.partition(":") for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    size = int(fields["content-length"])
+    if len(rest) < size:
+        raise ValueError(f"record {fields.get('warc-record-id')} is shorter than its header says")
+    return fields, rest[:size]
+
+
+def _page_id(uri: str | None) -> int | None:
+    number = (uri or "").strip("<>").removeprefix(_PAGE)
+    return int(number) if number.removeprefix("-").isdecimal() else None
+
+
+def read_record(record: bytes) -> dict:
+    """One row of ``read_archives``; a payload that does not match its digest raises an error."""
+    fields, payload = decode_record(record)
+    kind, http = fields["warc-type"], b""
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    size, digest = len(payload), _digest(payload)
+    if kind == "revisit":
+        size, digest = (int(fields["payload-length"]) if "payload-length" in fields else None), stated
+    elif kind == "response" and stated and len(stated) == len(digest) and stated.upper() != digest and b"transfer-encoding" not in http.lower():
+        raise ValueError(f"the payload of record {fields.get('warc-record-id')} does not match its digest")
+    ids = {"page_id": _page_id(fields.get("warc-record-id")), "refers_to": _page_id(fields.get("warc-refers-to"))}
+    return ids | {"payload_bytes": size, "payload_digest": digest, "record_type": kind, "url": fields.get("warc-target-uri") or None, "payload": payload}
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to archives below ``path``."""
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"), F.sha1(html).alias("sha1"))
-    latest = rows.groupBy("sha1").agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    refers_to = F.when(F.col("page_id") != F.col("latest"), F.col("latest"))
-    linked = rows.join(latest, "sha1", "left").select("page_id", "url", "html", "sha1", refers_to.alias("refers_to"))
+    # A payload that very many pages share is looked up by broadcast, so its pages do not meet in one task.
+    latest = with_group_total(rows, "sha1", F.max("page_id"), "latest")
+    linked = latest.select("page_id", "url", "html", F.when(F.col("page_id") != F.col("latest"), F.col("latest")).alias("refers_to"))
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batch):
-        made = []
-        for page, url, html, sha1, refers in zip(*(batch.column(i) for i in range(5)), strict=True):
-            digest = base64.b32encode(bytes.fromhex(sha1.as_py())).decode()
-            made.append(encode_record(page.as_py(), url.as_py(), html.as_py(), digest, refers.as_py()))
-        yield {"record": made}
+        yield {"record": [encode_record(page.as_py(), url.as_py(), html.as_py(), refers.as_py(), written) for page, url, html, refers in zip(*batch.columns, strict=True)]}
 
     members = map_rows(linked, records, "record binary")
     members.select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
@@ -143,12 +181,10 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
         for path, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             made, held = {n: [] for n in names}, 0
             for record in records_in_range(path, start, end):
-                fields, body = decode_record(record)
-                number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
-                values = (number("WARC-Record-ID"), int(fields["Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"], number("WARC-Refers-To"), fields.get("WARC-Target-URI"), body)
-                for name, value in zip(names, values, strict=True):
-                    made[name].append(value)
-                held += len(body)
+                row = read_record(record)
+                for name in names:
+                    made[name].append(row[name])
+                held += len(row["payload"])
                 if held > READ_BYTES:
                     yield made
                     made, held = {n: [] for n in names}, 0

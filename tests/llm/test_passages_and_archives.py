@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 import random
 from collections import defaultdict
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from inflow.llm.repeated_passages import _compare_sorted, shared_passages
-from inflow.llm.warc import read_archives, write_archives
+from inflow.llm.warc import decode_record, read_archives, write_archives
 from tests.llm.conftest import ODD, invented
 
 
@@ -89,3 +90,29 @@ def test_a_cut_archive_raises_and_ranges_go_to_many_tasks(spark, tmp_path):
     file.write_bytes(file.read_bytes()[: file.stat().st_size // 2])
     with pytest.raises(Exception, match="cut off"):
         read_archives(spark, str(path)).collect()
+
+
+def test_records_carry_the_headers_that_the_format_requires(spark, tmp_path):
+    write_archives(spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (None, None, "x")], "page_id long, url string, html string"), str(tmp_path / "archives"))
+    records = [r for f in (tmp_path / "archives").glob("part-*") if f.stat().st_size for r in gzip.decompress(f.read_bytes()).split(b"WARC/1.1\r\n")[1:]]
+    heads = [decode_record(b"WARC/1.1\r\n" + r)[0] for r in records]
+    assert len(heads) == 3 and all({"warc-type", "warc-date", "warc-record-id", "content-length"} <= h.keys() for h in heads)
+    assert [h["warc-refers-to"] for h in heads if "warc-profile" in h] == ["<urn:page:2>"]
+
+
+def _foreign(kind, body, **fields):
+    # A made-up record as other writers lay it out.
+    head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())
+    return gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:7>\r\n{head}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers_and_wrong_digests(spark, tmp_path):
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>"
+    digest = base64.b32encode(hashlib.sha1(b"<p>hello</p>").digest()).decode()
+    good = [_foreign("warcinfo", b"software: x"), _foreign("response", page, Content_Type="application/http; msgtype=response", WARC_Payload_Digest=f"sha1:{digest}"), _foreign("revisit", b"", WARC_Payload_Digest=f"sha1:{digest}")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(good))
+    got = {r.record_type: (r.page_id, r.payload_bytes, r.payload_digest, bytes(r.payload)) for r in read_archives(spark, str(tmp_path / "a.warc.gz")).collect()}
+    assert got["response"] == (None, 12, digest, b"<p>hello</p>") and got["revisit"] == (None, None, digest, b"") and "warcinfo" in got
+    (tmp_path / "b.warc.gz").write_bytes(_foreign("response", b"changed", WARC_Payload_Digest=f"sha1:{digest}"))
+    with pytest.raises(Exception, match="does not match its digest"):
+        read_archives(spark, str(tmp_path / "b.warc.gz")).collect()
