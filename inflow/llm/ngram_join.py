@@ -9,10 +9,13 @@ blocks and discards pairs by bounds that follow from the set sizes alone:
 2. Of n shingles only the n - ceil(0.75 n) + 1 rarest by that table can be all
    that is needed to meet any partner. Columns of these that hold one node are
    dropped; what is left is small.
+   Columns that the same nodes hold become one column with a weight.
 3. Nodes are gathered around the node that covers most of their columns, and
-   clusters that meet in a column too often become one. Each cluster is
-   multiplied exactly, in blocks of bounded size, and gives a spanning set of
-   its links.
+   clusters that meet in a column too often become one. Texts that only quote
+   the same passages can make such a cluster large, so large ones are first
+   cut into classes by small sketches, which bound how much two sets differ.
+   Each cluster is then multiplied exactly, in blocks of bounded size, and
+   gives a spanning set of its links.
 4. Pairs across clusters count their common columns; the count and both sizes
    bound the true overlap, and only pairs that can still link are compared.
 
@@ -24,7 +27,7 @@ empty set and link with nothing; rows without an id get no component.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 
 from inflow.llm.components import connected
 from inflow.llm.frames import map_rows, staged
-from inflow.llm.shingles import shingle_set
+from inflow.llm.shingles import mix, shingle_set
 
 WIDTH, SIMILARITY = 5, 75
 #: Shingles of a task that are compared with each other to find those that several texts hold.
@@ -46,13 +49,17 @@ CELL_BITS, PART_CELLS = 21, 1 << 15
 WANTED_BITS = 27
 #: Most nodes and most shingles of a cluster that are multiplied with each other at once. A larger cluster is sent in parts, each as often as
 #: there are parts, so few large parts cost least.
-BLOCK_NODES, BLOCK_SHINGLES = 5_000, 1 << 24
+BLOCK_NODES, BLOCK_SHINGLES = 5_000, 1 << 22
 #: Shingles of a block that are matched at a time, and columns per dense product.
 SLICE_SHINGLES, BLOCK_COLUMNS = 1 << 20, 4_096
 #: A column that more than this share of a block's nodes hold is cheaper in a dense product than pair by pair.
 DENSE_SHARE = 1 / 16
 #: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
 MEETINGS = 4
+#: Nodes of a column that are held at once; a longer column streams by and keeps its own number.
+LONG_COLUMN = 1 << 20
+#: Clusters of more nodes than this are cut by sketches of SKETCH_BITS bits before whole sets are read.
+LARGE_CLUSTER, SKETCH_BITS = 1_000, 2_048
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -65,42 +72,57 @@ def _met(attempt: int) -> set[int]:
     return set()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """The set's size (8 bytes) and, for each of ``SKETCH_BITS`` cells, whether an odd number of shingles falls into it.
+
+    Common shingles cancel out, so two sketches differ in no more bits than the sets have shingles that only one of them holds.
+    """
+    cells = (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return len(shingles).to_bytes(8, "little") + np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _sizes_and_counts(docs: DataFrame, width: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text, digest) its set's size and node; per task the shingle counts of its rows in parts (rows with a part)."""
+    """Per row of ``docs`` (doc_id, text, digest) its set's size, node and (once a task) sketch; per task the shingle counts of its rows in parts (rows with a part)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, held = np.zeros(1 << CELL_BITS, np.uint32), [], 0
 
         def count() -> None:
             # Shingles that only one text holds would hide the frequent ones in a table of fixed size.
-            found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            cells = (found[times > 1] >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-            np.add(counts, np.bincount(cells, times[times > 1], len(counts)).astype(np.uint32), out=counts)
+            found = np.concatenate(waiting)
+            waiting.clear()
+            found.sort()
+            same = np.zeros(len(found) + 1, bool)
+            np.equal(found[1:], found[:-1], out=same[1:-1])
+            cells = (found[same[1:] | same[:-1]] >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+            np.add(counts, np.bincount(cells, minlength=len(counts)).astype(np.uint32), out=counts)
 
         met = _met(TaskContext.get().taskAttemptId())
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, sketches = [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), width)
                 sizes.append(len(found))
                 nodes.append(_node(found) if len(found) else None)
-                if nodes[-1] not in met:
+                sketches.append(None)
+                if len(found) and nodes[-1] not in met:
                     met.add(nodes[-1])
+                    sketches[-1] = sketch(found)
                     waiting.append(found)
                     held += len(found)
                 if held > WAITING:
                     count()
-                    waiting, held = [], 0
+                    held = 0
             empty = pa.nulls(len(sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), empty.cast(pa.int32()), empty.cast(pa.binary())], names)
         if waiting:
             count()
         parts = [(i, p.tobytes()) for i, p in enumerate(counts.reshape(-1, PART_CELLS)) if p.any()]
         empty = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.nulls(len(parts), pa.binary()), pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], names)
 
-    names = ["doc_id", "digest", "n_shingles", "node", "part", "counts"]
-    return docs.mapInArrow(run, "doc_id long, digest long, n_shingles long, node long, part int, counts binary")
+    names = ["doc_id", "digest", "n_shingles", "node", "sketch", "part", "counts"]
+    return docs.mapInArrow(run, "doc_id long, digest long, n_shingles long, node long, sketch binary, part int, counts binary")
 
 
 def _rarity(counts: DataFrame) -> np.ndarray:
@@ -148,32 +170,51 @@ def _incidence(docs: DataFrame, levels, width: int, similarity: int) -> DataFram
     return map_rows(docs.select("text"), rows, "gram long, node long, size long")
 
 
-def _repeated(incidence: DataFrame) -> DataFrame:
-    """The rows whose column holds more than one node, each once; most columns hold one and go no further.
+def _shared(rows: np.ndarray, similarity: int) -> np.ndarray:
+    """Of whole columns (gram, node, size; by gram, number of shingles, node) those that nodes of similar size share, numbered by their nodes."""
+    new = np.ones(rows.shape[1], bool)
+    new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
+    rows = rows[:, new]
+    n = rows[2] & ((1 << 28) - 1)
+    # Sets on the two sides of a gap in size cannot link, so they do not share the column.
+    first = np.flatnonzero(np.concatenate([[True], (rows[0, 1:] != rows[0, :-1]) | (100 * n[:-1] < similarity * n[1:])])[: len(n)])
+    if not len(first):
+        return rows
+    length = np.diff(np.append(first, len(n)))
+    number = mix(np.add.reduceat(mix(rows[1].view(np.uint64)), first)).view(np.int64)
+    return np.stack([np.repeat(number, length), rows[1], rows[2]])[:, np.repeat(length > 1, length)]
+
 
-    Rows are shuffled once, sorted by column and compared with their
-    neighbours, so a column of any length streams by.
+def _repeated(incidence: DataFrame, similarity: int) -> DataFrame:
+    """(gram, node, size, weight): the columns that several nodes of similar size hold; most columns hold one and go no further.
+
+    Near copies have many columns in common. Columns with the same nodes become one, whose ``weight`` is their number.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, shared = np.empty((3, 0), np.int64), False
+        def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in rows], names)
+
+        rows, long = np.empty((3, 0), np.int64), None
         for batch in batches:
-            rows = np.concatenate([last, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], 1)
-            new = np.ones(rows.shape[1], bool)
-            new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
-            rows = rows[:, new]
-            same = np.zeros(rows.shape[1] + 1, bool)
-            same[1:-1] = rows[0, 1:] == rows[0, :-1]
-            same[0] = shared
-            keep = same[:-1] | same[1:]
-            # The last row waits for its next neighbour.
-            last, shared = rows[:, -1:], bool(same[-2])
-            yield pa.RecordBatch.from_arrays([pa.array(c[:-1][keep[:-1]]) for c in rows], names)
-        if shared:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in last], names)
+            rows = np.concatenate([rows, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], 1)
+            if long is not None:
+                end = np.searchsorted(rows[0], long, "right")
+                yield batch_of(rows[:, :end])
+                rows = rows[:, end:]
+            # The last column may go on in the next batch.
+            end = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
+            yield batch_of(_shared(rows[:, :end], similarity))
+            rows = rows[:, end:]
+            if rows.shape[1] > LONG_COLUMN:
+                long = rows[0, 0]
+                yield batch_of(rows)
+                rows = rows[:, :0]
+        yield batch_of(_shared(rows, similarity))
 
     names = ["gram", "node", "size"]
-    return incidence.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(run, "gram long, node long, size long")
+    shared = incidence.repartition("gram").sortWithinPartitions("gram", F.col("size").bitwiseAND((1 << 28) - 1), "node").mapInArrow(run, "gram long, node long, size long")
+    return shared.groupBy("gram", "node").agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("weight"))
 
 
 def _wanted(sizes: DataFrame, clusters: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -224,10 +265,10 @@ def _prefix(n: Column, similarity: int) -> Column:
 
 def _gather(incidence: DataFrame, similarity: int) -> DataFrame:
     """(node, cluster): nodes around the node that covers most of their columns."""
-    cover = incidence.groupBy("node").agg((F.count(F.lit(1)) / _prefix(F.first("size").bitwiseAND((1 << 28) - 1), similarity)).alias("cover"))
+    cover = incidence.groupBy("node").agg((F.sum("weight") / _prefix(F.first("size").bitwiseAND((1 << 28) - 1), similarity)).alias("cover"))
     covered = incidence.join(cover, "node")
     centres = covered.groupBy("gram").agg(F.max(F.struct("cover", "node"))["node"].alias("centre"))
-    common = incidence.join(centres, "gram").where("node != centre").groupBy("node", "centre").agg(F.count(F.lit(1)).alias("common"), F.first("size").bitwiseAND((1 << 28) - 1).alias("n"))
+    common = incidence.join(centres, "gram").where("node != centre").groupBy("node", "centre").agg(F.sum("weight").alias("common"), F.first("size").bitwiseAND((1 << 28) - 1).alias("n"))
     best = common.where("common >= 0.06 * n").groupBy("node").agg(F.max(F.struct("common", "centre"))["centre"].alias("centre"))
     return connected(best.select(F.col("node").alias("a"), F.col("centre").alias("b"))).select(F.col("id").alias("node"), F.col("root").alias("cluster"))
 
@@ -280,55 +321,96 @@ def _add_overlaps(total: np.ndarray, sets: list[np.ndarray]) -> None:
             total[top : top + 500] += block[top : top + 500] @ block.T
 
 
-def _spanning(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+def overlap_bounds(sketches: list[bytes]) -> np.ndarray:
+    """For every two sketched sets a size that their intersection cannot exceed."""
+    sizes = np.array([int.from_bytes(s[:8], "little") for s in sketches], np.float32)
+    bits = np.frombuffer(b"".join(s[8:] for s in sketches), np.uint8).reshape(len(sketches), -1)
+    signs = np.unpackbits(bits, axis=1).astype(np.float32) * 2 - 1
+    # The product is the number of equal cells less that of different ones; the intersection is at most (a + b - different) / 2.
+    bounds = signs @ signs.T
+    bounds -= signs.shape[1]
+    bounds /= 4
+    bounds += sizes[:, None] / 2
+    bounds += sizes / 2
+    np.minimum(bounds, sizes, out=bounds)
+    return np.minimum(bounds, sizes[:, None], out=bounds)
+
+
+def _spanning(nodes: np.ndarray, sizes: np.ndarray, common: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that connect each component of the block, each node to one that was reached before it."""
-    sizes = np.array([len(s) for s in sets])
-    common = overlaps(sets)
-    found, left = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
+    found, left = [], np.ones(len(nodes), bool)
+    for start in range(len(nodes)):
         reach = [start] if left[start] else []
         left[start] = False
         while reach:
             x = reach.pop()
-            new = np.flatnonzero((100 * common[x] >= similarity * (sizes[x] + sizes - common[x])) & left)
+            shared = common[x].astype(np.float64)
+            new = np.flatnonzero((100 * shared >= similarity * (sizes[x] + sizes - shared)) & left)
             left[new] = False
             found += [(int(nodes[x]), int(nodes[y])) for y in new]
             reach += new.tolist()
     return found
 
 
-def _cluster_links(sets: DataFrame, similarity: int) -> DataFrame:
-    """Spanning links (a, b) inside every cluster of ``sets`` (node, cluster, parts, grams); every two parts meet in one block."""
+def _block_links(members: DataFrame, links_of: Callable[[np.ndarray, list[bytes]], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that ``links_of`` finds among ``members`` (node, cluster, parts, data); every two parts of a cluster meet in one block."""
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))
-    blocks = sets.where("parts IS NOT NULL").select("cluster", "node", "grams", F.inline(others))
+    blocks = members.select("cluster", "node", "data", F.inline(others))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links() -> Iterator[pa.RecordBatch]:
-            found = _spanning(np.array(nodes), sets, similarity) if len(nodes) > 1 else []
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        def links() -> pa.RecordBatch:
+            found = links_of(np.array(nodes), data) if len(nodes) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-        key, nodes, sets = None, [], []
+        key, nodes, data = None, [], []
         for batch in batches:
-            for cluster, i, j, node, grams in zip(*(batch.column(c) for c in ("cluster", "i", "j", "node", "grams")), strict=True):
+            for cluster, i, j, node, value in zip(*(batch.column(c) for c in ("cluster", "i", "j", "node", "data")), strict=True):
                 if (now := (cluster.as_py(), i.as_py(), j.as_py())) != key:
-                    yield from links()
-                    key, nodes, sets = now, [], []
+                    yield links()
+                    key, nodes, data = now, [], []
                 nodes.append(node.as_py())
-                sets.append(np.frombuffer(grams.as_py(), np.uint64))
-        yield from links()
+                data.append(value.as_py())
+        yield links()
 
     return blocks.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(run, "a long, b long")
 
 
+def _cluster_links(sets: DataFrame, similarity: int) -> DataFrame:
+    """Spanning links (a, b) inside every cluster of ``sets`` (node, cluster, parts, grams)."""
+
+    def links_of(nodes: np.ndarray, data: list[bytes]) -> list[tuple[int, int]]:
+        found = [np.frombuffer(d, np.uint64) for d in data]
+        return _spanning(nodes, np.array([len(s) for s in found]), overlaps(found), similarity)
+
+    return _block_links(sets.where("parts IS NOT NULL").withColumnRenamed("grams", "data"), links_of)
+
+
+def _cut_large(clusters: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """``clusters``, the large ones cut into classes between which the ``sketches`` (node, data) rule out every link."""
+    large = staged(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > LARGE_CLUSTER), "large-clusters")
+    if large.isEmpty():
+        return clusters
+
+    def links_of(nodes: np.ndarray, data: list[bytes]) -> list[tuple[int, int]]:
+        sizes = np.array([int.from_bytes(d[:8], "little") for d in data])
+        return _spanning(nodes, sizes, overlap_bounds(data), similarity)
+
+    share = F.col("members") / BLOCK_NODES
+    members = clusters.join(large, "cluster").withColumn("parts", F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long"))
+    classes = connected(_block_links(members.join(sketches, "node").dropDuplicates(["node"]), links_of)).withColumnRenamed("id", "node")
+    placed = clusters.join(large, "cluster", "left").join(classes, "node", "left")
+    return placed.select("node", F.when(F.col("members").isNull(), F.col("cluster")).otherwise(F.coalesce("root", "node")).alias("cluster"))
+
+
 def _candidates(incidence: DataFrame, clusters: DataFrame, similarity: int) -> DataFrame:
     """Pairs (a, b) of different clusters whose common columns and sizes still allow a link."""
     placed = incidence.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
     mixed = placed.groupBy("gram").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low != high").select("gram")
     placed = placed.join(mixed, "gram", "left_semi").withColumn("n", F.col("size").bitwiseAND((1 << 28) - 1)).withColumn("ends", F.shiftright("size", 28))
-    left, right = (placed.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "cluster", "n", "ends"))) for s in "ab")
-    met = left.join(right, "gram").where(f"cluster_a < cluster_b AND 100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)")
-    pairs = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count(F.lit(1)).alias("common"), *(F.first(c).alias(c) for c in ("n_a", "n_b", "ends_a", "ends_b")))
+    left, right = (placed.select("gram", "weight", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "cluster", "n", "ends"))) for s in "ab")
+    met = left.join(right.drop("weight"), "gram").where(f"cluster_a < cluster_b AND 100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)")
+    pairs = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.sum("weight").alias("common"), *(F.first(c).alias(c) for c in ("n_a", "n_b", "ends_a", "ends_b")))
     rest_a, rest_b = (F.col(f"n_{s}") - _prefix(F.col(f"n_{s}"), similarity) for s in "ab")
     # Beyond the columns that end first, all common shingles lie in the rest of that text.
     rest = F.when(F.col("ends_a") < F.col("ends_b"), rest_a).when(F.col("ends_a") > F.col("ends_b"), rest_b).otherwise(F.greatest(rest_a, rest_b))
@@ -361,10 +443,11 @@ def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WI
     sizes = first.where("part IS NULL").select("doc_id", "digest", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
     levels = spark.sparkContext.broadcast(_rarity(first.where("part IS NOT NULL").select("part", "counts")))
     texts = texts.where("doc_id IS NOT NULL")
-    incidence = staged(_repeated(_incidence(texts, levels, width, similarity)), "shared-shingles")
+    incidence = staged(_repeated(_incidence(texts, levels, width, similarity), similarity), "shared-shingles")
     clusters = staged(_merge(incidence, staged(_gather(incidence, similarity), "gathered")), "clusters")
     pairs = staged(_candidates(incidence, clusters, similarity), "candidates")
-    sets = staged(_sets(texts, staged(_wanted(sizes, clusters, pairs), "wanted-texts"), width), "shingle-sets")
+    classes = staged(_cut_large(clusters, first.where("sketch IS NOT NULL").select("node", F.col("sketch").alias("data")), similarity), "cluster-classes")
+    sets = staged(_sets(texts, staged(_wanted(sizes, classes, pairs), "wanted-texts"), width), "shingle-sets")
     links = _cluster_links(sets, similarity).unionByName(_compare(pairs, sets.where("paired"), similarity))
     classes = connected(links)
     named = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -7,6 +7,7 @@ import pytest
 
 from inflow.llm import ngram_join
 from inflow.llm.exact_copies import copy_decisions, drop_exact_copies
+from inflow.llm.frames import staged
 from inflow.llm.ngram_join import similar_texts
 from tests.llm.conftest import ODD, invented
 
@@ -54,9 +55,15 @@ def classes(rows):
     return {i: (len(sets[i]), find(i)) for i in sets}
 
 
-@pytest.mark.parametrize("meetings", [ngram_join.MEETINGS, 0], ids=["usual clusters", "every meeting cluster made one"])
-def test_similar_texts_match_all_pairs(make_docs, monkeypatch, meetings):
+@pytest.mark.parametrize(
+    ("meetings", "large", "long"),
+    [(ngram_join.MEETINGS, ngram_join.LARGE_CLUSTER, ngram_join.LONG_COLUMN), (0, ngram_join.LARGE_CLUSTER, ngram_join.LONG_COLUMN), (0, 1, 1)],
+    ids=["usual clusters", "every meeting cluster made one", "clusters cut by sketches, long columns"],
+)
+def test_similar_texts_match_all_pairs(make_docs, monkeypatch, meetings, large, long):
     monkeypatch.setattr(ngram_join, "MEETINGS", meetings)
+    monkeypatch.setattr(ngram_join, "LARGE_CLUSTER", large)
+    monkeypatch.setattr(ngram_join, "LONG_COLUMN", long)
     rows = list(ODD)
     for k in range(12):
         words = invented(40 + 20 * k, 50 + k).split()
@@ -92,3 +99,23 @@ def test_block_products_match_plain_intersections(monkeypatch, nodes, slice_shin
     sets = [np.unique(np.concatenate([pool[:2], rnd.choice(pool[:60], 20), rnd.choice(pool, 5)])) for _ in range(nodes)] + [pool[:0]]
     got = ngram_join.overlaps(sets)
     assert all(got[i, j] == len(np.intersect1d(a, b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+    bounds = ngram_join.overlap_bounds([ngram_join.sketch(s) for s in sets])
+    assert all(bounds[i, j] >= len(np.intersect1d(a, b)) for i, a in enumerate(sets) for j, b in enumerate(sets))
+
+
+def test_texts_that_only_quote_the_same_passage_are_not_compared_whole(make_docs, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LARGE_CLUSTER", 20)
+    read = {}
+    monkeypatch.setattr(ngram_join, "staged", lambda df, name: read.setdefault(name, staged(df, name)) if name == "shingle-sets" else staged(df, name))
+    passage = invented(60, 1)
+    rows = [(i, f"{passage} {invented(100, 10 + i)}") for i in range(60)]
+    rows += [(100 + i, f"{text} more") for i, text in rows[:3]]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(make_docs(rows)).collect()}
+    assert got == classes(rows)
+    assert read["shingle-sets"].count() == 6
+
+
+def test_columns_with_the_same_nodes_become_one(spark):
+    rows = [(gram, node, 40) for gram in range(30) for node in (1, 2)] + [(50, 1, 40), (50, 3, 20), (51, 4, 40)]
+    got = ngram_join._repeated(spark.createDataFrame(rows, "gram long, node long, size long"), 75).collect()
+    assert sorted((r.node, r.size, r.weight) for r in got) == [(1, 40, 30), (2, 40, 30)]
