@@ -6,10 +6,13 @@ blocks and discards pairs by bounds that follow from the set sizes alone:
 
 1. Texts with equal sets become one node, so copies cost nothing later. The
    same pass counts the shingles that several texts hold, in a table of fixed size.
-2. Of n shingles only the n - ceil(0.75 n) + 1 rarest by that table can be all
-   that is needed to meet any partner. Columns of these that hold one node are
+2. The n - ceil(0.75 n) + 1 rarest of n shingles by that table are all that is
+   needed to meet any partner. Columns of these that hold one node are
    dropped; what is left is small.
    Columns that the same nodes hold become one column with a weight.
+   Each text sends a few columns more than it needs. Once it is known how many
+   nodes hold each column, a text leaves out that many of its most frequent
+   ones, so that phrases which occur everywhere do not tie unlike texts together.
 3. Nodes are gathered around the node that covers most of their columns, and
    clusters that meet in a column too often become one. Texts that only quote
    the same passages can make such a cluster large, so large ones are first
@@ -33,7 +36,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inflow.llm.components import connected
@@ -56,6 +59,9 @@ SLICE_SHINGLES, BLOCK_COLUMNS = 1 << 20, 4_096
 DENSE_SHARE = 1 / 16
 #: Pairs across clusters that a column may give for each of its nodes before its clusters are made one.
 MEETINGS = 4
+#: One in SPARE of the shingles that a text must share with a partner is sent besides those it needs; columns of more than FREQUENT_COLUMN
+#: nodes are left out in return.
+SPARE, FREQUENT_COLUMN = 8, 4
 #: Nodes of a column that are held at once; a longer column streams by and keeps its own number.
 LONG_COLUMN = 1 << 20
 #: Clusters of more nodes than this are cut by sketches of SKETCH_BITS bits before whole sets are read.
@@ -148,6 +154,11 @@ def columns_of(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort(level << 58 | (shingles >> np.uint64(6)).astype(np.int64))
 
 
+def sent_columns(n: int, similarity: int) -> int:
+    """How many of its n columns a text sends: two similar texts have at least one more of these in common than either may leave out."""
+    return n + (-similarity * n // 100) + 1 + similarity * n // (100 * SPARE)
+
+
 def _incidence(docs: DataFrame, levels, width: int, similarity: int) -> DataFrame:
     """(gram, node, size) for the rarest columns of every text; size packs n with where its columns end."""
 
@@ -159,7 +170,7 @@ def _incidence(docs: DataFrame, levels, width: int, similarity: int) -> DataFram
             n = len(found)
             if n and (node := _node(found)) not in met:
                 met.add(node)
-                columns = columns_of(found, levels.value)[: n + (-similarity * n // 100) + 1]
+                columns = columns_of(found, levels.value)[: sent_columns(n, similarity)]
                 grams.append(columns)
                 nodes.append(node)
                 sizes.append(int(columns[-1]) >> 28 << 28 | min(n, (1 << 28) - 1))
@@ -217,6 +228,17 @@ def _repeated(incidence: DataFrame, similarity: int) -> DataFrame:
     return shared.groupBy("gram", "node").agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("weight"))
 
 
+def _without_frequent(incidence: DataFrame, similarity: int) -> DataFrame:
+    """``incidence`` without the most frequent columns of every node, as many as it can spare.
+
+    All nodes rank columns alike, so of the columns that two nodes share no more get lost than the larger one can spare.
+    """
+    held = incidence.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > FREQUENT_COLUMN)
+    ranked = Window.partitionBy("node").orderBy(F.desc_nulls_last("holders"), "gram").rowsBetween(Window.unboundedPreceding, 0)
+    placed = incidence.join(held, "gram", "left").withColumn("rank", F.sum("weight").over(ranked))
+    return placed.where(F.col("holders").isNull() | (F.col("rank") > _spare(F.col("size").bitwiseAND((1 << 28) - 1), similarity))).select(*incidence.columns)
+
+
 def _wanted(sizes: DataFrame, clusters: DataFrame, pairs: DataFrame) -> DataFrame:
     """The nodes whose whole sets are compared: node, digest (of one of its texts), cluster, parts (of that cluster), paired (with nodes of others).
 
@@ -260,7 +282,13 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _prefix(n: Column, similarity: int) -> Column:
-    return n - F.ceil(n * similarity / 100) + 1
+    """``sent_columns`` of a column."""
+    return n - F.ceil(n * similarity / 100) + 1 + F.floor(n * similarity / (100 * SPARE))
+
+
+def _spare(n: Column, similarity: int) -> Column:
+    """How many columns a node of n shingles may leave out; its smallest partner sends as many besides those it needs."""
+    return F.floor(n * similarity**2 / (10_000 * SPARE))
 
 
 def _gather(incidence: DataFrame, similarity: int) -> DataFrame:
@@ -412,9 +440,10 @@ def _candidates(incidence: DataFrame, clusters: DataFrame, similarity: int) -> D
     met = left.join(right.drop("weight"), "gram").where(f"cluster_a < cluster_b AND 100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)")
     pairs = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.sum("weight").alias("common"), *(F.first(c).alias(c) for c in ("n_a", "n_b", "ends_a", "ends_b")))
     rest_a, rest_b = (F.col(f"n_{s}") - _prefix(F.col(f"n_{s}"), similarity) for s in "ab")
-    # Beyond the columns that end first, all common shingles lie in the rest of that text.
+    # Beyond the columns that end first, all common shingles lie in the rest of that text; before, some may have been left out.
     rest = F.when(F.col("ends_a") < F.col("ends_b"), rest_a).when(F.col("ends_a") > F.col("ends_b"), rest_b).otherwise(F.greatest(rest_a, rest_b))
-    return pairs.where((F.col("common") + rest) * (100 + similarity) >= similarity * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    left_out = _spare(F.greatest("n_a", "n_b"), similarity)
+    return pairs.where((F.col("common") + left_out + rest) * (100 + similarity) >= similarity * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -443,7 +472,8 @@ def similar_texts(docs: DataFrame, similarity: int = SIMILARITY, width: int = WI
     sizes = first.where("part IS NULL").select("doc_id", "digest", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
     levels = spark.sparkContext.broadcast(_rarity(first.where("part IS NOT NULL").select("part", "counts")))
     texts = texts.where("doc_id IS NOT NULL")
-    incidence = staged(_repeated(_incidence(texts, levels, width, similarity), similarity), "shared-shingles")
+    repeated = staged(_repeated(_incidence(texts, levels, width, similarity), similarity), "shared-shingles")
+    incidence = staged(_without_frequent(repeated, similarity), "telling-shingles")
     clusters = staged(_merge(incidence, staged(_gather(incidence, similarity), "gathered")), "clusters")
     pairs = staged(_candidates(incidence, clusters, similarity), "candidates")
     classes = staged(_cut_large(clusters, first.where("sketch IS NOT NULL").select("node", F.col("sketch").alias("data")), similarity), "cluster-classes")

@@ -115,6 +115,19 @@ def test_texts_that_only_quote_the_same_passage_are_not_compared_whole(make_docs
     assert read["shingle-sets"].count() == 6
 
 
+def test_phrases_that_occur_everywhere_do_not_tie_unlike_texts_together(make_docs, monkeypatch):
+    # Phrases that are rare within each task count as rare, however many texts hold them.
+    monkeypatch.setattr(ngram_join, "_rarity", lambda counts: np.zeros(1 << ngram_join.CELL_BITS, np.uint8))
+    read = {}
+    monkeypatch.setattr(ngram_join, "staged", lambda df, name: read.setdefault(name, staged(df, name)) if name == "shingle-sets" else staged(df, name))
+    phrases = [invented(5, 4000 + k) for k in range(12)]
+    rows = [(i, " ".join(f"{invented(15, 100 * i + k)} {phrases[(i * (k + 1) + k) % 12]}" for k in range(8))) for i in range(120)]
+    rows += [(200 + i, f"{text} more") for i, text in rows[:3]]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(make_docs(rows)).collect()}
+    assert got == classes(rows)
+    assert read["shingle-sets"].count() == 6
+
+
 def test_columns_with_the_same_nodes_become_one(spark):
     rows = [(gram, node, 40) for gram in range(30) for node in (1, 2)] + [(50, 1, 40), (50, 3, 20), (51, 4, 40)]
     got = ngram_join._repeated(spark.createDataFrame(rows, "gram long, node long, size long"), 75).collect()
